@@ -32,6 +32,28 @@ def ensure_conf(spark: SparkSession) -> SparkSession:
     return spark
 
 
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (needed by pandas-based operators).
+
+    Equivalent to ``--py-files``: the package is zipped once per driver process and added to the
+    session's files; nothing happens when the session already received it.
+    """
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    import shutil
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="shelfwatch-pyfiles-")
+    archive = shutil.make_archive(os.path.join(staging, "shelfwatch"), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir=os.path.basename(package_dir))
+    sc.addPyFile(archive)
+    _SHIPPED.add(id(sc))
+
+
 def build_session(master: str = "local[*]", app_name: str = "shelfwatch",
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the required and recommended settings."""
