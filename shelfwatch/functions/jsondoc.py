@@ -140,8 +140,18 @@ def typed_value(field: Field, v: Column) -> tuple[Column, Column]:
     return value, ok
 
 
-def document_checks(doc: Column, fields, id_keys=("_id",)) -> tuple[Column, Column, Column, dict[str, Column]]:
-    """Check a document VARIANT against ``fields``.
+def document_keys(fields, id_keys=("_id",)) -> list[str]:
+    """Keys to read from a document: the fields' keys with the id looked up under ``id_keys``."""
+    return list(dict.fromkeys([f.key for f in fields[1:]] + list(id_keys)))
+
+
+def document_view(doc: Column, fields, id_keys=("_id",)) -> Column:
+    """The document as a struct of its keys' VARIANTs (see :func:`object_fields`)."""
+    return object_fields(doc, document_keys(fields, id_keys))
+
+
+def view_checks(view: Column, fields, id_keys=("_id",)) -> tuple[Column, Column, Column, dict[str, Column]]:
+    """Check a document view (from :func:`document_view`) against ``fields``.
 
     Returns ``(is_object, missing_reason, type_reason, values)``: whether the document is a JSON
     object, 'missing:KEY' for the first absent key in field order, 'bad_type:KEY' for the first
@@ -149,8 +159,6 @@ def document_checks(doc: Column, fields, id_keys=("_id",)) -> tuple[Column, Colu
     document id) is read from the first of ``id_keys`` present in the document.
     """
     first = fields[0]
-    keys = list(dict.fromkeys([f.key for f in fields[1:]] + list(id_keys)))
-    view = object_fields(doc, keys)
     present = {f.key: view[f.key] for f in fields[1:]}
     present[first.key] = F.coalesce(*[view[k] for k in id_keys])
     missing = F.coalesce(*[F.when(present[f.key].isNull(), F.lit(f"missing:{f.key}")) for f in fields])

@@ -16,9 +16,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from shelfwatch.functions.jsondoc import FIELDS_BY_ENTITY, ORDER_FIELDS, document_checks, object_fields, strict_json
+from shelfwatch.functions.jsondoc import (
+    FIELDS_BY_ENTITY,
+    ORDER_FIELDS,
+    document_view,
+    object_fields,
+    strict_json,
+    view_checks,
+)
 from shelfwatch.functions.timeparse import iso_event_time
-from shelfwatch.operators.ingest import TABLE_COLUMNS, _entity_checks
+from shelfwatch.operators.ingest import TABLE_COLUMNS, event_outcome, route, stage_event
 from shelfwatch.session import ship_package
 
 OPERATIONS = ("insert", "update", "replace", "delete")
@@ -41,7 +48,8 @@ def change_events(messages: DataFrame, entity: str) -> DataFrame:
     doc_id = F.when(F.schema_of_variant(key) == "STRING", F.try_variant_get(key, "$", "string"))
     ctime = F.when(F.schema_of_variant(top["clusterTime"]) == "STRING",
                    F.try_variant_get(top["clusterTime"], "$", "string"))
-    outcome, values = _entity_checks(event, fields)
+    parsed = stage_event(parsed, event, fields)
+    outcome, values = event_outcome(fields)
     staged = parsed.select(
         "publish_time", "message_id",
         op.alias("op"), doc_id.alias("doc_key"), ctime.alias("cluster_time"),
@@ -146,17 +154,19 @@ def replay_dead_letters(dead_letters: DataFrame, order_log: DataFrame) -> DataFr
     text_rows = candidates.filter(source != "parse").withColumn("_payload", F.encode(F.col("raw_message"), "UTF-8"))
     staged = parse_rows.unionByName(text_rows).withColumn("_json", strict_json(F.col("_payload")))
 
-    wrapped = object_fields(F.col("_json"), ["data"])["data"]
-    event = F.when(source == "parse", F.col("_json")).otherwise(wrapped)
-    ev_outcome, ev_values = _entity_checks(event, ORDER_FIELDS, id_keys=("_id", "id"))
-    is_obj, missing, bad, row_values = document_checks(F.col("_json"), ORDER_FIELDS, id_keys=("id",))
     flat = source.endswith(".orders")
+    wrapped = object_fields(F.col("_json"), ["data"])["data"]
+    event = F.when(source == "parse", F.col("_json")).when(~flat, wrapped)
+    staged = stage_event(staged, event, ORDER_FIELDS, id_keys=("_id", "id"))
+    staged = staged.withColumn("_row_view", F.when(flat, document_view(F.col("_json"), ORDER_FIELDS, ("id",))))
+    ev_outcome, ev_values = event_outcome(ORDER_FIELDS, id_keys=("_id", "id"))
+    is_obj, missing, bad, row_values = view_checks(F.col("_row_view"), ORDER_FIELDS, id_keys=("id",))
     ok = F.when(flat, is_obj & missing.isNull() & bad.isNull()).otherwise(
         F.col("_json").isNotNull() & ev_outcome.isNull())
     ok = F.coalesce(ok, F.lit(False))
     cols = TABLE_COLUMNS["orders"][:-1]
     values = {c: F.when(flat, row_values[c]).otherwise(ev_values[c]) for c in cols}
-    loaded = staged.filter(ok).select("source", *[v.alias(c) for c, v in values.items()])
+    loaded = route(staged, ok, ["source", *[v.alias(c) for c, v in values.items()]])
     known = order_log.select("id").filter(F.col("id").isNotNull())
     fresh = loaded.join(known, "id", "left_anti")
     return fresh.select("source", *cols, iso_event_time(F.col("timestamp")).alias("event_time"))
