@@ -74,3 +74,10 @@ def whole_seconds_between(later, earlier) -> Column:
 def seconds_between(later, earlier) -> Column:
     """Seconds from ``earlier`` to ``later`` as a double."""
     return (F.unix_micros(_col(later)) - F.unix_micros(_col(earlier))) / F.lit(1_000_000.0)
+
+
+def duckdb_iso_event_time(column: str) -> str:
+    """The same event-time rule as SQL text for DuckDB (naive UTC result), for reference queries."""
+    pattern = r"\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?"
+    return (f"(CASE WHEN regexp_full_match({column}, '{pattern}') "
+            f"THEN timezone('UTC', try_cast({column} AS TIMESTAMPTZ)) END)")

@@ -257,3 +257,27 @@ def failure_spikes(orders: DataFrame, min_failed: int = 3, sigmas: float = 3.0)
     return stats.filter(
         (F.col("failed_orders") >= min_failed) & (F.col("failed_orders") > F.col("mean") + sigmas * F.col("sd"))
     ).select("product_id", "hour", "failed_orders", "mean", "sd")
+
+
+def _iso(col: str) -> str:
+    from shelfwatch.functions.timeparse import duckdb_iso_event_time
+
+    return duckdb_iso_event_time(col)
+
+
+# Reference SQL (DuckDB, tables as views) with the default as_of: the latest failed order.
+STOCKOUT_PRODUCTS_SQL = f"""
+WITH t AS (SELECT *, {_iso('timestamp')} AS et FROM order_log),
+     a AS (SELECT max(et) AS as_of FROM t WHERE order_status = 'failed')
+SELECT product_name, category, count(*) AS failed_orders
+FROM t, a
+WHERE order_status = 'failed' AND et >= a.as_of - INTERVAL 5 MINUTE
+GROUP BY product_name, category
+"""
+
+FAILED_EVENT_COUNT_SQL = f"""
+WITH a AS (SELECT max({_iso('timestamp')}) AS as_of FROM order_log WHERE order_status = 'failed')
+SELECT a.as_of, CAST(300 AS BIGINT) AS lookback_seconds,
+       (SELECT count(*) FROM dead_letters WHERE {_iso('timestamp')} >= a.as_of - INTERVAL 5 MINUTE) AS count
+FROM a
+"""

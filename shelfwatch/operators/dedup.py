@@ -74,3 +74,26 @@ def redelivery_report(messages: DataFrame) -> DataFrame:
         F.count(F.when(F.col("deliveries") > 1, 1)).alias("redelivered"),
         F.count(F.when(F.col("republished"), 1)).alias("republished"),
     )
+
+
+# Reference SQL (DuckDB): latest loaded version per order id with its number of copies.
+DEDUP_ORDERS_SQL = """
+SELECT id, order_id, product_id, product_name, category, quantity, price, customer_id, channel,
+       order_status, timestamp, timezone('UTC', loaded_at) AS loaded_at, copies
+FROM (
+  SELECT *, count(*) OVER (PARTITION BY order_id) AS copies,
+         row_number() OVER (PARTITION BY order_id ORDER BY loaded_at DESC, id DESC,
+           product_id::VARCHAR DESC NULLS LAST, product_name::VARCHAR DESC NULLS LAST,
+           category::VARCHAR DESC NULLS LAST, quantity::VARCHAR DESC NULLS LAST,
+           price::VARCHAR DESC NULLS LAST, customer_id::VARCHAR DESC NULLS LAST,
+           channel::VARCHAR DESC NULLS LAST, order_status::VARCHAR DESC NULLS LAST,
+           timestamp::VARCHAR DESC NULLS LAST) AS rn
+  FROM order_log WHERE order_id IS NOT NULL)
+WHERE rn = 1
+"""
+
+DEDUP_FEED_DELIVERIES_SQL = """
+SELECT feed, message_id, timezone('UTC', min(publish_time)) AS publish_time, any_value(value) AS value,
+       count(*) AS deliveries
+FROM feed_messages GROUP BY feed, message_id
+"""

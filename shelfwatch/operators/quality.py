@@ -92,3 +92,13 @@ def catalogue_drift(order_log: DataFrame, catalogue: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
         F.bool_or("cosmetic").alias("cosmetic"),
     ).select("product_id", "field", "expected", "observed", "rows", "cosmetic")
+
+
+# Reference SQL (DuckDB): order rows whose product id is null or unknown to the catalogue.
+ORPHAN_PRODUCT_ORDERS_SQL = """
+SELECT o.product_id, count(*) AS rows, count(DISTINCT o.order_id) AS orders,
+       timezone('UTC', min(o.loaded_at)) AS first_loaded, timezone('UTC', max(o.loaded_at)) AS last_loaded
+FROM order_log o
+WHERE o.product_id IS NULL OR o.product_id NOT IN (SELECT product_id FROM catalogue)
+GROUP BY o.product_id
+"""
