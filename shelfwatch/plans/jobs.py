@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.timeparse import iso_event_time
-from shelfwatch.operators import admission, alerts, changes, dedup, ingest, monitoring, quality, sales, stock
-from shelfwatch.session import ensure_conf
+from shelfwatch.operators import admission, alerts, changes, dedup, forecast, ingest, monitoring, quality, sales, stock
+from shelfwatch.session import ensure_conf, work_dir
 from shelfwatch.sources.tables import Tables
 
 
@@ -303,3 +303,10 @@ def capture_lag(spark, data_dir):
 def feed_health_report(spark, data_dir):
     t = _tables(spark, data_dir)
     return monitoring.feed_health_report(t.feed_messages, t.message_acks, t.listener_heartbeats)
+
+
+# --- forecasting ------------------------------------------------------------------------------
+
+def demand_forecast(spark, data_dir, cutoff=None, model_path=None):
+    t = _tables(spark, data_dir)
+    return forecast.demand_forecast(t.order_log, cutoff, model_path or work_dir(spark, "demand_forecast_model"))
