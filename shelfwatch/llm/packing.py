@@ -25,7 +25,7 @@ from shelfwatch.llm.tables import stored
 
 MAX_TOKENS = 2048
 SHARD = 4096
-KNOWN = 400_000
+KNOWN = 200_000
 # White space beyond ASCII, as the last bytes of its UTF-8 form.
 _WIDE_SPACES = [0xC285, 0xC2A0, 0xE19A80, *range(0xE28080, 0xE2808B), 0xE280A8, 0xE280A9, 0xE280AF, 0xE2819F, 0xE38080]
 

@@ -13,9 +13,19 @@ from pyspark.sql import functions as F
 from shelfwatch.session import ship_package, work_dir
 
 
+# Texts are a few KB on average and sometimes much longer, so Python workers get fewer of them at once than by Spark's default.
+ROWS_AT_ONCE = 1000
+
+
+def prepare(spark: SparkSession) -> None:
+    """Session settings of the text operators, and their code for the workers."""
+    ship_package(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(ROWS_AT_ONCE))
+
+
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Table ``name`` of a data folder, by any path that Spark's readers open."""
-    ship_package(spark)
+    prepare(spark)
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
@@ -26,6 +36,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     fed several steps is done once. The files stay until the folder is cleaned.
     """
     spark = df.sparkSession
+    prepare(spark)
     path = os.path.join(work_dir(spark, name), "rows")
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BYTES_AT_ONCE = 4 << 20
+BYTES_AT_ONCE = 1 << 20
 
 _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -40,7 +40,7 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """The multiplier's powers and inverse powers modulo 2^64, at least ``size + 1`` of each."""
-    return _powers(1 << max(16, int(size).bit_length()))
+    return _powers(1 << max(21, int(size).bit_length()))
 
 
 def mix(h: np.ndarray) -> np.ndarray:
