@@ -12,7 +12,6 @@ can be read back exactly.
 
 from __future__ import annotations
 
-import os
 import re
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -22,9 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
-from tokenizers import Tokenizer
 
-from shelfwatch.llm.packing import encode
+from shelfwatch.llm.packing import encode, read_ranks, tokenizer
 from shelfwatch.llm.tables import stored
 
 # Control strings of common chat templates; only the first character may be < or [.
@@ -70,8 +68,7 @@ def format_conversations(turns: DataFrame, tokenizer_file: str | None = None, tr
     Turns are ordered by turn number, then role and text; repeated rows are turns of their own. Null roles
     and texts count as empty. Rows with a null id form one conversation. Other columns are not read.
     """
-    with open(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
-        definition = turns.sparkSession.sparkContext.broadcast(f.read())
+    ranks = turns.sparkSession.sparkContext.broadcast(read_ranks(tokenizer_file))
     said = F.struct("turn", *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("role", "text")])
     talks = turns.groupBy(F.struct(F.col(id_column).alias("id")).alias("talk")).agg(F.sort_array(F.collect_list(said)).alias("said"))
     digest = F.aggregate("said", F.array().cast("array<string>"), lambda path, t: F.concat(path, F.array(F.md5(F.concat_ws(
@@ -88,7 +85,7 @@ def format_conversations(turns: DataFrame, tokenizer_file: str | None = None, tr
                 part = batch.slice(at, 1000)
                 roles, texts = part["role"].to_pylist(), part["text"].to_pylist()
                 pieces = pa.array([x for r, t in zip(roles, texts) for x in (header(r), escape(t), END)], pa.string())
-                ids, edge = encode(pieces, definition.value)
+                ids, edge = encode(pieces, ranks.value)
                 ids = np.delete(ids, edge[1:] - 1)  # the tokenizer's end id belongs to whole documents
                 edge = edge - np.arange(len(edge))
                 first, body, tail = edge[:-1:3], edge[1::3], edge[2::3]
@@ -120,14 +117,13 @@ def format_conversations(turns: DataFrame, tokenizer_file: str | None = None, tr
 def read_conversations(tree: ChatTree, tokenizer_file: str | None = None, id_column: str = "conv_id") -> DataFrame:
     """Read conversations back from a tree's tokens: the id, ``turns`` (array of role, text, whether the text is trained, and
     ``formatted_chars``), in order. Each node is decoded once."""
-    with open(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
-        definition = tree.nodes.sparkSession.sparkContext.broadcast(f.read())
+    ranks = tree.nodes.sparkSession.sparkContext.broadcast(read_ranks(tokenizer_file))
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(definition.value)
+        text_of = tokenizer(ranks.value).decode
         for batch in batches:
             ids, a, b = batch["ids"].to_pylist(), batch["text_from"].to_pylist(), batch["text_to"].to_pylist()
-            pieces = tokenizer.decode_batch([x for i, f, t in zip(ids, a, b) for x in (i[:f], i[f:t], i[t:])], skip_special_tokens=False)
+            pieces = [text_of(x) for i, f, t in zip(ids, a, b) for x in (i[:f], i[f:t], i[t:])]
             yield pa.record_batch({"start": batch["start"], "role": pa.array(map(role_of, pieces[::3]), pa.string()), "text": pa.array(map(unescape, pieces[1::3]), pa.string()),
                                    "trained": batch["trained"], "formatted_chars": pa.array([len(x) + len(y) + len(z) for x, y, z in zip(pieces[::3], pieces[1::3], pieces[2::3])], pa.int64())})
 

@@ -9,16 +9,18 @@ Pieces are packed in shards of a few thousand, in parallel; a shard wastes one s
 
 from __future__ import annotations
 
+import base64
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from shelfwatch.llm import text
 from shelfwatch.llm.tables import stored
@@ -30,20 +32,35 @@ KNOWN = 200_000
 _WIDE_SPACES = [0xC285, 0xC2A0, 0xE19A80, *range(0xE28080, 0xE2808B), 0xE280A8, 0xE280A9, 0xE280AF, 0xE2819F, 0xE38080]
 
 
+# How this vocabulary's texts are split before its merges apply.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+def read_ranks(path: str | None) -> bytes:
+    """A byte-level BPE vocabulary as ranks; by default byte_bpe_50k.tiktoken in the folder TOKENIZER_DIR."""
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as f:
+        return f.read()
+
+
+@lru_cache(maxsize=2)
+def tokenizer(ranks: bytes) -> tiktoken.Encoding:
+    """Special tokens have no meaning here: their strings in a text are ordinary text."""
+    merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+    return tiktoken.Encoding("byte-level", pat_str=PATTERN, mergeable_ranks=merges, special_tokens={})
+
+
 @lru_cache(maxsize=2)
-def _tokenizer(definition: str) -> tuple[Tokenizer, dict[int, bytes]]:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-    return tokenizer, {}
+def _known(ranks: bytes) -> dict[int, bytes]:
+    return {}
 
 
-def encode(texts: pa.Array | pa.ChunkedArray, definition: str, end_id: int = 0) -> tuple[np.ndarray, np.ndarray]:
+def encode(texts: pa.Array | pa.ChunkedArray, ranks: bytes, end_id: int = 0) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of all texts, each followed by ``end_id``, and the texts' offsets in them.
 
     A byte-level BPE tokenizer never joins a word to the white space after it. So texts are cut where
     white space begins, and each different stretch (white space and word) is tokenised once.
     """
-    tokenizer, known = _tokenizer(definition)
+    known, ids_of = _known(ranks), tokenizer(ranks).encode_ordinary
     w = text.words(texts)
     data, end = w.data, w.end.astype(np.int64)
     padded = np.concatenate([np.zeros(2, dtype=np.uint32), data.astype(np.uint32)])
@@ -58,9 +75,8 @@ def encode(texts: pa.Array | pa.ChunkedArray, definition: str, end_id: int = 0)
     if len(known) + len(new) > KNOWN:
         known.clear()
         new = range(len(keys))
-    stretches = [view[a:b].decode() for a, b in zip(begin[first[new]].tolist(), stop[first[new]].tolist())]
-    for i, e in zip(new, tokenizer.encode_batch_fast(stretches, add_special_tokens=False)):
-        known[keys[i]] = np.array(e.ids, dtype=np.uint32).tobytes()
+    for i, a, b in zip(new, begin[first[new]].tolist(), stop[first[new]].tolist()):
+        known[keys[i]] = array("I", ids_of(view[a:b].decode())).tobytes()
     found = [*map(known.__getitem__, keys), np.array([end_id], dtype=np.uint32).tobytes()]
     ids = np.frombuffer(b"".join(found), dtype=np.uint32)
     size = np.fromiter(map(len, found), dtype=np.int64, count=len(found)) // 4
@@ -117,14 +133,13 @@ def pack(documents: DataFrame, tokenizer_file: str | None = None, id_column: str
     like any other. Without other limits a sequence may hold ``max_tokens`` documents and cost
     ``max_tokens`` squared. A piece that exceeds ``max_cost`` alone gets a sequence of its own.
     """
-    with open(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
-        definition = documents.sparkSession.sparkContext.broadcast(f.read())
+    ranks = documents.sparkSession.sparkContext.broadcast(read_ranks(tokenizer_file))
     capacity = np.array([max_tokens, max_documents or max_tokens, max_cost or max_tokens**2], dtype=float)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text.slices(batch, "text"):
-                ids, at = encode(part["text"], definition.value)
+                ids, at = encode(part["text"], ranks.value)
                 size = np.diff(at)
                 count = -(-size // max_tokens)
                 piece = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
