@@ -25,7 +25,7 @@ WINDOW = 20
 
 def _windows(table: pa.Table, window: int) -> tuple[pa.Table, list[text.Words], np.ndarray, np.ndarray, np.ndarray]:
     """The chunk's rows by id, their words, and of each window: its hash, text and place in the text."""
-    table = table.sort_by([("id", "ascending"), ("text", "ascending")])
+    table = table.sort_by([("id", "ascending"), ("text", "ascending")], null_placement="at_start")
     pieces, hashes, docs, places, done = [], [], [], [], 0
     for part in text.slices(table, "text"):
         w = text.words(part["text"])
