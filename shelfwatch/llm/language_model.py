@@ -27,6 +27,7 @@ LEVEL_BASE = 1.25
 PROBES = 4
 BITS_PER_ENTRY = 12
 DISCOUNT = 0.75
+PAIRS_AT_ONCE = 4_000_000
 # Stands for the end of a text; also what comes before its first word.
 END = np.uint64(0x5851F42D4C957F2D)
 _PAIR = np.uint64(0x2545F4914F6CDD1D)
@@ -122,26 +123,37 @@ def score_texts(documents: DataFrame, trains: Column, id_column: str = "doc_id",
     sc = documents.sparkSession.sparkContext
     frequent = sc.broadcast(frequent)
 
-    def is_frequent(tokens: np.ndarray) -> np.ndarray:
+    def number(tokens: np.ndarray) -> np.ndarray:
+        """A frequent word's place among the frequent words, -1 for others."""
         known = frequent.value
-        return known[np.minimum(np.searchsorted(known, tokens), len(known) - 1)] == tokens if len(known) else np.zeros(len(tokens), dtype=bool)
+        place = np.minimum(np.searchsorted(known, tokens), len(known) - 1)
+        return np.where(known[place] == tokens, place, -1) if len(known) else np.full(len(tokens), -1)
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Counts of pairs in up to PAIRS_AT_ONCE tokens; a pair is one number made of its words' places."""
+        held, size = [], 0
+
+        def counted() -> pa.RecordBatch:
+            pairs, count = np.unique(np.concatenate([np.zeros(0, dtype=np.int64), *held]), return_counts=True)
+            return pa.record_batch({"pair": pairs, "count": count})
+
         for batch in batches:
-            kept = [np.zeros((2, 0), dtype=np.uint64)]
             for part in text.slices(batch, "text"):
                 tokens, at = _tokens(part["text"])
-                before, often = _before(tokens, at), is_frequent(tokens)
-                both = often & np.where(before == END, is_frequent(before[:1])[0] if len(before) else False, np.append(False, often[:-1]))
-                kept.append(np.stack([before[both], tokens[both]]))
-            before, word = np.concatenate(kept, axis=1)
-            key, first, count = np.unique(_pairs(before, word), return_index=True, return_counts=True)
-            yield pa.record_batch({"pair": key.view(np.int64), "before": before[first].view(np.int64), "count": count})
+                before, word = number(_before(tokens, at)), number(tokens)
+                held.append((before << 32 | word)[(before >= 0) & (word >= 0)])
+                size += len(held[-1])
+                if size > PAIRS_AT_ONCE:
+                    yield counted()
+                    held, size = [], 0
+        yield counted()
 
     learned = rows.where("trains").select("text")
-    pairs = learned.mapInArrow(pair, "pair long, before long, count long").groupBy("pair", "before").agg(F.sum("count").alias("count"))
+    pairs = learned.mapInArrow(pair, "pair long, count long").groupBy("pair").agg(F.sum("count").alias("count"))
     pairs = pairs.where(F.col("count") >= least).toArrow()
-    key, before, count = (pairs[c].to_numpy().view(np.uint64) for c in ("pair", "before", "count"))
+    places, count = pairs["pair"].to_numpy(), pairs["count"].to_numpy()
+    before = frequent.value[places >> 32]
+    key = _pairs(before, frequent.value[places & 0xFFFFFFFF])
     # What pairs of a first word take of its count is an entry too, under a key of its own.
     word, which = np.unique(before, return_inverse=True)
     taken = np.bincount(which, count, len(word))
