@@ -7,7 +7,8 @@ UTF-8 holding one JSON value with only JSON white space (space, tab, CR, LF) aro
 
 Spark's ``try_parse_json`` stops after the first value and ignores what follows, so the payload is
 parsed inside a two-element array ``[payload,0]``: any trailing text either breaks the array or
-changes its length or second element. Non-finite number tokens, which ``try_parse_json`` refuses,
+changes its length or second element. Only text with a closing bracket of its own could end the array
+early; such payloads must also parse as the value of an object, which no trailing text passes too. Non-finite number tokens, which ``try_parse_json`` refuses,
 are rewritten to an empty array on a second attempt made only for payloads the first one refused;
 an empty array fails every field type check, as a non-finite number must.
 """
@@ -25,11 +26,13 @@ from shelfwatch.functions.timeparse import iso_event_time
 _NON_FINITE = r"(^|[\[:,])([ \t\n\r]*)(?:-?Infinity|NaN)(?=[ \t\n\r]*(?:[\]},]|$))"
 
 
-def _single_value(wrapped: Column) -> Column:
-    """The one value of ``[payload,0]`` when the payload held exactly one JSON value."""
+def _single_value(text: Column) -> Column:
+    """The value of ``text`` when it holds exactly one JSON value."""
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
     second = F.try_variant_get(wrapped, "$[1]", "string")
     third = F.try_variant_get(wrapped, "$[2]", "variant")
-    return F.when((second == F.lit("0")) & third.isNull(), F.try_variant_get(wrapped, "$[0]", "variant"))
+    alone = ~F.contains(text, F.lit("]")) | F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
+    return F.when((second == F.lit("0")) & third.isNull() & alone, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
 def payload_text(value: Column) -> Column:
@@ -48,9 +51,9 @@ def strict_json(value: Column) -> Column:
     The result may be a variant null (the payload was the JSON literal ``null``).
     """
     text = payload_text(value)
-    first = _single_value(F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]"))))
+    first = _single_value(text)
     rewritten = F.regexp_replace(text, _NON_FINITE, "$1$2[]")
-    second = _single_value(F.try_parse_json(F.concat(F.lit("["), rewritten, F.lit(",0]"))))
+    second = _single_value(rewritten)
     return F.when(is_strict_utf8(value), F.coalesce(first, second))
 
 

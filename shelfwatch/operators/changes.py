@@ -29,7 +29,7 @@ from shelfwatch.operators.ingest import TABLE_COLUMNS, event_outcome, route, sta
 from shelfwatch.session import ship_package
 
 OPERATIONS = ("insert", "update", "replace", "delete")
-CLUSTER_TIME = r"^Timestamp\((\d+), (\d+)\)$"
+CLUSTER_TIME = r"^Timestamp\((\d+), (\d+)\)\z"
 
 # Namespace written into re-encoded order events.
 ORDER_NAMESPACE = {"db": "storefront", "coll": "orders"}

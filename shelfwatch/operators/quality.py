@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions.keys import collapsed
 from shelfwatch.functions.timeparse import iso_event_time, iso_shape, utc_day, whole_seconds_between
-from shelfwatch.operators.common import bounded_broadcast
 
 LATE_AFTER_SECONDS = 600
 
@@ -54,7 +53,7 @@ def late_arrivals(order_log: DataFrame, stock_movements: DataFrame) -> DataFrame
 
 def orphan_product_orders(order_log: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Order rows whose product id is null or unknown to the catalogue, per product id."""
-    known = bounded_broadcast(catalogue.select("product_id").distinct())
+    known = catalogue.select("product_id").distinct()
     orphans = order_log.select("product_id", "order_id", "loaded_at").join(known, "product_id", "left_anti")
     return orphans.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("rows"),
@@ -72,9 +71,9 @@ def _drift(rows: DataFrame, field: str, observed: Column, expected: Column, diff
 
 def catalogue_drift(order_log: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Order rows whose copied name, category or price differ from the catalogue."""
-    cat = bounded_broadcast(catalogue.select(
+    cat = catalogue.select(
         "product_id", F.col("product_name").alias("c_name"), F.col("category").alias("c_cat"),
-        F.col("price").alias("c_price")))
+        F.col("price").alias("c_price"))
     rows = order_log.select("product_id", "product_name", "category", "price").join(cat, "product_id")
 
     def text_drift(field: str, mine: str, theirs: str) -> DataFrame:

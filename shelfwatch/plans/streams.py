@@ -3,8 +3,8 @@
 Each job runs its Structured Streaming query over the table folders under ``data_dir`` until it
 has caught up (``availableNow``), in a fresh folder under the session's checkpoint directory
 (or ``base``), and returns the resulting table. Running the same job again with the same ``base``
-resumes from its checkpoint and adds nothing new. For windowed queries, windows that the
-watermark has not closed when the input ends are emitted by an end-of-input flush.
+resumes from its checkpoint and adds only what is new. Windowed jobs store partial counts per
+micro-batch and return their sums.
 """
 
 from __future__ import annotations
@@ -20,7 +20,6 @@ from shelfwatch.sources.tables import read_table
 from shelfwatch.streaming import pipelines as P
 from shelfwatch.streaming.runner import (
     child_names,
-    final_watermark,
     job_folders,
     read_batches,
     table_stream,
@@ -77,16 +76,18 @@ _STOCKOUT_SCHEMA = ("window_start TIMESTAMP, window_end TIMESTAMP, product_name
                     "failed_orders BIGINT")
 
 
+def _partials(spark, data_dir, table, f, name, count, schema):
+    """Catch up with ``table``, writing ``count`` of each micro-batch; all partial results so far."""
+    out = os.path.join(f["output"], name)
+    stream = table_stream(spark, data_dir, table, f["staging"])
+    _run_batches(stream, lambda df, i: write_batch(count(df), out, i), os.path.join(f["checkpoint"], name))
+    return read_batches(spark, out, schema)
+
+
 def stockout_windows(spark, data_dir, base=None):
     f = _folders(spark, "stockout_windows", base)
-    out = f["output"]
-    counts = P.stockout_window_counts(table_stream(spark, data_dir, "order_log", f["staging"]))
-    q = _run_batches(counts, lambda df, i: write_batch(df, out, i), f["checkpoint"])
-    flushed = os.path.join(f["root"], "flush")
-    wm = final_watermark(q)
-    rest = P.stockout_window_counts_batch(read_table(spark, data_dir, "order_log"), wm)
-    rest.write.mode("overwrite").parquet(flushed)
-    return read_batches(spark, out, _STOCKOUT_SCHEMA).unionByName(spark.read.schema(_STOCKOUT_SCHEMA).parquet(flushed))
+    counts = _partials(spark, data_dir, "order_log", f, "stockouts", P.stockout_window_counts, _STOCKOUT_SCHEMA)
+    return P.merge_counts(counts, "failed_orders")
 
 
 _FAILURE_SCHEMA = "window_start TIMESTAMP, window_end TIMESTAMP, failed_events BIGINT, parse_failures BIGINT"
@@ -94,55 +95,22 @@ _FAILURE_SCHEMA = "window_start TIMESTAMP, window_end TIMESTAMP, failed_events B
 
 def failure_windows(spark, data_dir, base=None):
     f = _folders(spark, "failure_windows", base)
-    out = f["output"]
-    partials = P.failure_window_partials(table_stream(spark, data_dir, "dead_letters", f["staging"]))
-    _run_batches(partials, lambda df, i: write_batch(df, out, i), f["checkpoint"], mode="update")
-    return P.merge_failure_partials(read_batches(spark, out, _FAILURE_SCHEMA))
-
-
-_ALERT_SCHEMA = "as_of TIMESTAMP, kind STRING, count BIGINT, events BIGINT"
+    counts = _partials(spark, data_dir, "dead_letters", f, "failures", P.failure_window_counts, _FAILURE_SCHEMA)
+    return P.merge_counts(counts, "failed_events", "parse_failures")
 
 
 def alert_stream(spark, data_dir, base=None):
-    """Alert rows per closed five-minute window, from both tables read as streams."""
+    """Alert rows per five-minute window, from both tables read as streams."""
     f = _folders(spark, "alert_stream", base)
-    alerts_dir = os.path.join(f["output"], "alerts")
-    counts = P.stockout_window_counts(table_stream(spark, data_dir, "order_log", f["staging"]))
-    letters = P.dead_letter_window_counts(table_stream(spark, data_dir, "dead_letters", f["staging"]))
-    empty_letters = spark.createDataFrame([], "as_of TIMESTAMP, n BIGINT")
-    empty_counts = spark.createDataFrame([], _STOCKOUT_SCHEMA)
-
-    def write_stockout(df, i):
-        write_batch(P.alerts_from_windows(df, empty_letters), os.path.join(alerts_dir, "stockout"), i)
-
-    def write_letters(df, i):
-        write_batch(P.alerts_from_windows(empty_counts, df), os.path.join(alerts_dir, "failed_events"), i)
-
-    q1 = _run_batches(counts, write_stockout, os.path.join(f["checkpoint"], "stockout"))
-    q2 = _run_batches(letters, write_letters, os.path.join(f["checkpoint"], "failed_events"))
-    # end of input: close the windows the watermarks still hold open
-    wm1, wm2 = final_watermark(q1), final_watermark(q2)
-    rest_orders = P.stockout_window_counts_batch(read_table(spark, data_dir, "order_log"), wm1)
-    dl = read_table(spark, data_dir, "dead_letters")
-    rest_letters = P.dead_letter_window_counts_batch(dl, wm2)
-    flushed = os.path.join(f["root"], "flush")
-    P.alerts_from_windows(rest_orders, rest_letters).write.mode("overwrite").parquet(flushed)
-    return read_batches(spark, alerts_dir, _ALERT_SCHEMA).unionByName(spark.read.schema(_ALERT_SCHEMA).parquet(flushed))
-
-
-_FAST_SCHEMA = "window_start TIMESTAMP, window_end TIMESTAMP, rank INT, product_id STRING, units BIGINT"
+    stockouts = _partials(spark, data_dir, "order_log", f, "stockouts", P.stockout_window_counts, _STOCKOUT_SCHEMA)
+    failures = _partials(spark, data_dir, "dead_letters", f, "failures", P.failure_window_counts, _FAILURE_SCHEMA)
+    return P.alerts_from_windows(P.merge_counts(stockouts, "failed_orders"), P.merge_counts(failures, "failed_events", "parse_failures"))
 
 
 def fast_movers_windows(spark, data_dir, base=None):
     f = _folders(spark, "fast_movers_windows", base)
-    out = f["output"]
-    units = P.fast_mover_units(table_stream(spark, data_dir, "order_log", f["staging"]))
-    q = _run_batches(units, lambda df, i: write_batch(P.rank_fast_movers(df), out, i), f["checkpoint"])
-    wm = final_watermark(q)
-    rest = P.fast_mover_units_batch(read_table(spark, data_dir, "order_log"), wm)
-    flushed = os.path.join(f["root"], "flush")
-    P.rank_fast_movers(rest).write.mode("overwrite").parquet(flushed)
-    return read_batches(spark, out, _FAST_SCHEMA).unionByName(spark.read.schema(_FAST_SCHEMA).parquet(flushed))
+    panes = _partials(spark, data_dir, "order_log", f, "panes", P.pane_units, "pane_start TIMESTAMP, product_id STRING, units BIGINT")
+    return P.rank_fast_movers(P.sliding_units(P.merge_counts(panes, "units")))
 
 
 def dedup_orders_stream(spark, data_dir, base=None):
@@ -153,28 +121,11 @@ def dedup_orders_stream(spark, data_dir, base=None):
     return read_batches(spark, out, P.ORDER_STREAM_SCHEMA)
 
 
-_SESSION_SCHEMA = "watcher STRING, session_start TIMESTAMP, session_end TIMESTAMP, beats BIGINT"
-
-
 def watcher_sessions(spark, data_dir, base=None):
+    """Liveness sessions of watchers. A late beat can join two sessions, so beats are stored and sessions are made on reading."""
     f = _folders(spark, "watcher_sessions", base)
-    out = f["output"]
-    sessions = P.session_rows(table_stream(spark, data_dir, "listener_heartbeats", f["staging"]))
-    q = _run_batches(sessions, lambda df, i: write_batch(df, out, i), f["checkpoint"])
-    emitted = read_batches(spark, out, _SESSION_SCHEMA)
-    wm = final_watermark(q)
-    # end of input: sessions not closed by the watermark are computed from the whole table and
-    # kept where the stream did not emit them
-    batch = watcher_session_rows(read_table(spark, data_dir, "listener_heartbeats").filter(F.col("watcher").isNotNull()))
-    if wm is not None:
-        batch = batch.filter(F.col("session_end") >= F.lit(wm))
-    rest = batch.join(emitted.select("watcher", "session_start"), ["watcher", "session_start"], "left_anti")
-    flushed = os.path.join(f["root"], "flush")
-    rest.select("watcher", "session_start", "session_end", "beats").write.mode("overwrite").parquet(flushed)
-    allrows = emitted.unionByName(spark.read.schema(_SESSION_SCHEMA).parquet(flushed))
-    return allrows.withColumn(
-        "duration_seconds",
-        ((F.unix_micros("session_end") - F.unix_micros("session_start")) / 1_000_000).cast("bigint"))
+    beats = _partials(spark, data_dir, "listener_heartbeats", f, "beats", P.distinct_beats, "watcher STRING, feed STRING, beat_time TIMESTAMP")
+    return watcher_session_rows(beats)
 
 
 _CURRENT_SCHEMA = ("product_id STRING, stock BIGINT, last_movement_at TIMESTAMP, inventory_id STRING, "

@@ -1,11 +1,10 @@
 """Continuous versions of the operators, as Structured Streaming queries.
 
-Every query keeps its progress in a checkpoint and writes each micro-batch idempotently, so a stop
-at any point followed by a restart neither loses nor duplicates rows. Windowed aggregations use a
-watermark on event time: rows later than the lateness limit are dropped by rule before the
-aggregation, and the watermark delay adds an allowance for producers whose clocks run ahead, so
-no counted row is ever behind the watermark. When a bounded replay reaches the end of its input,
-``flush_*`` helpers emit the windows the watermark has not yet closed.
+Every query keeps its progress in a checkpoint and writes each micro-batch under its batch id, so a stop at
+any point followed by a restart neither loses nor duplicates rows. Windowed counts hold no state: each
+micro-batch writes its own partial counts, and reading the table adds them up. A row therefore counts
+whatever order rows arrive in and however far a producer's clock is off. Lateness is a rule about
+the row itself: how long after its event time it was loaded.
 """
 
 from __future__ import annotations
@@ -25,15 +24,9 @@ from shelfwatch.sources.tables import ORDER_COLUMNS
 from shelfwatch.streaming.runner import write_batch
 
 LATE_LIMIT = dt.timedelta(minutes=10)
-# Producers' clocks run up to a quarter of an hour ahead; the watermark delay covers that too.
-CLOCK_AHEAD_ALLOWANCE = dt.timedelta(minutes=30)
 WINDOW = f"{TICK_SECONDS} seconds"
 
 
-def _delay(td: dt.timedelta) -> str:
-    return f"{int(td.total_seconds())} seconds"
-
-
 def on_time(df: DataFrame, limit: dt.timedelta = LATE_LIMIT) -> DataFrame:
     """Rows with a readable event time loaded at most ``limit`` after it (the lateness rule)."""
     timed = df.withColumn("event_time", iso_event_time(F.col("timestamp"))).filter(F.col("event_time").isNotNull())
@@ -73,36 +66,16 @@ def start_ingest(messages_stream: DataFrame, entity: str, table_path: str, dead_
 
 # --- windowed checks --------------------------------------------------------------------------
 
-def stockout_window_counts(orders_stream: DataFrame, limit: dt.timedelta = LATE_LIMIT,
-                           ahead: dt.timedelta = CLOCK_AHEAD_ALLOWANCE) -> DataFrame:
-    """Failed orders per five-minute window and exact (product_name, category)."""
-    failed = on_time(orders_stream.filter(F.col("order_status") == "failed"), limit)
-    return (
-        failed.withWatermark("event_time", _delay(limit + ahead))
-        .groupBy(F.window("event_time", WINDOW), "product_name", "category")
-        .agg(F.count(F.lit(1)).alias("failed_orders"))
-        .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-                "product_name", "category", "failed_orders")
-    )
-
-
-def stockout_window_counts_batch(orders: DataFrame, after=None, limit: dt.timedelta = LATE_LIMIT) -> DataFrame:
-    """The same counts over a static table, for windows ending after ``after`` (end-of-input flush)."""
+def stockout_window_counts(orders: DataFrame, limit: dt.timedelta = LATE_LIMIT) -> DataFrame:
+    """Failed orders per five-minute window and exact (product_name, category), over one batch of rows."""
     failed = on_time(orders.filter(F.col("order_status") == "failed"), limit)
-    out = failed.groupBy(F.window("event_time", WINDOW), "product_name", "category").agg(
-        F.count(F.lit(1)).alias("failed_orders")).select(
-        F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-        "product_name", "category", "failed_orders")
-    return out if after is None else out.filter(F.col("window_end") > F.lit(after))
-
+    return failed.groupBy(F.window("event_time", WINDOW), "product_name", "category").agg(F.count(F.lit(1)).alias("failed_orders")).select(
+        F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "product_name", "category", "failed_orders")
 
-def failure_window_partials(dead_letter_stream: DataFrame) -> DataFrame:
-    """Dead letters per five-minute window within one micro-batch (merged on read).
 
-    Every row counts whatever its arrival order, so no state is kept: each batch writes its own
-    partial counts and the table view sums them.
-    """
-    timed = dead_letter_stream.withColumn("t", iso_event_time(F.col("timestamp"))).filter(F.col("t").isNotNull())
+def failure_window_counts(dead_letters: DataFrame) -> DataFrame:
+    """Dead letters per five-minute window, over one batch of rows."""
+    timed = dead_letters.withColumn("t", iso_event_time(F.col("timestamp"))).filter(F.col("t").isNotNull())
     return timed.groupBy(F.window("t", WINDOW)).agg(
         F.count(F.lit(1)).alias("failed_events"),
         F.count(F.when(F.col("source") == "parse", 1)).alias("parse_failures"),
@@ -110,45 +83,37 @@ def failure_window_partials(dead_letter_stream: DataFrame) -> DataFrame:
              "failed_events", "parse_failures")
 
 
-def merge_failure_partials(partials: DataFrame) -> DataFrame:
-    return partials.groupBy("window_start", "window_end").agg(
-        F.sum("failed_events").cast("bigint").alias("failed_events"),
-        F.sum("parse_failures").cast("bigint").alias("parse_failures"))
+def pane_units(orders: DataFrame, limit: dt.timedelta = LATE_LIMIT) -> DataFrame:
+    """Completed units per product and five-minute pane, over one batch of rows."""
+    rows = on_time(orders.filter(
+        (F.col("order_status") == "completed") & F.col("product_id").isNotNull() & F.col("quantity").isNotNull()), limit)
+    return rows.groupBy(F.window("event_time", WINDOW).alias("pane"), "product_id").agg(
+        F.sum("quantity").cast("bigint").alias("units")).select(F.col("pane.start").alias("pane_start"), "product_id", "units")
 
 
-def dead_letter_window_counts(dead_letter_stream: DataFrame, delay: dt.timedelta = dt.timedelta(days=1)) -> DataFrame:
-    """Dead letters per five-minute window with a watermark (windows emitted once, when closed)."""
-    timed = dead_letter_stream.withColumn("t", iso_event_time(F.col("timestamp"))).filter(F.col("t").isNotNull())
-    return (timed.withWatermark("t", _delay(delay)).groupBy(F.window("t", WINDOW)).agg(F.count(F.lit(1)).alias("n"))
-            .select(F.col("window.end").alias("as_of"), "n"))
+def merge_counts(partials: DataFrame, *counts: str) -> DataFrame:
+    """Add up the partial ``counts`` of all micro-batches; the other columns are the key."""
+    keys = [c for c in partials.columns if c not in counts]
+    return partials.groupBy(*keys).agg(*[F.sum(c).cast("bigint").alias(c) for c in counts]).select(*partials.columns)
 
 
-def alerts_from_windows(stockout_rows: DataFrame, dead_letter_rows_: DataFrame) -> DataFrame:
-    """Alert rows (as_of, kind, count, events) from closed window counts of one micro-batch."""
-    stockout = stockout_rows.groupBy(F.col("window_end").alias("as_of")).agg(
-        F.count(F.lit(1)).alias("count"), F.sum("failed_orders").cast("bigint").alias("events")
-    ).select("as_of", F.lit("stockout").alias("kind"), "count", "events")
-    failed = dead_letter_rows_.select("as_of", F.lit("failed_events").alias("kind"),
-                                      F.col("n").alias("count"), F.col("n").alias("events"))
-    return stockout.unionByName(failed)
+def sliding_units(panes: DataFrame) -> DataFrame:
+    """Units per product in hour-long windows that slide by one pane, from merged pane counts."""
+    return panes.groupBy(F.window("pane_start", "1 hour", WINDOW), "product_id").agg(F.sum("units").cast("bigint").alias("units")).select(
+        F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "product_id", "units")
 
 
-def fast_mover_units(orders_stream: DataFrame, limit: dt.timedelta = LATE_LIMIT,
-                     ahead: dt.timedelta = CLOCK_AHEAD_ALLOWANCE) -> DataFrame:
-    """Completed units per product in hour-long windows sliding every five minutes."""
-    rows = on_time(orders_stream.filter(
-        (F.col("order_status") == "completed") & F.col("product_id").isNotNull() & F.col("quantity").isNotNull()), limit)
-    return (
-        rows.withWatermark("event_time", _delay(limit + ahead))
-        .groupBy(F.window("event_time", "1 hour", WINDOW), "product_id")
-        .agg(F.sum("quantity").cast("bigint").alias("units"))
-        .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-                "product_id", "units")
-    )
+def alerts_from_windows(stockouts: DataFrame, failures: DataFrame) -> DataFrame:
+    """Alert rows (as_of, kind, count, events) from merged window counts."""
+    stockout = stockouts.groupBy(F.col("window_end").alias("as_of")).agg(
+        F.count(F.lit(1)).alias("count"), F.sum("failed_orders").cast("bigint").alias("events")
+    ).select("as_of", F.lit("stockout").alias("kind"), "count", "events")
+    return stockout.unionByName(failures.select(F.col("window_end").alias("as_of"), F.lit("failed_events").alias("kind"),
+                                                F.col("failed_events").alias("count"), F.col("failed_events").alias("events")))
 
 
 def rank_fast_movers(window_units: DataFrame, top: int = 10) -> DataFrame:
-    """Top products per closed window (all of a window's rows arrive in the same micro-batch)."""
+    """Top products per window."""
     from pyspark.sql.window import Window
 
     w = Window.partitionBy("window_start").orderBy(F.col("units").desc(), F.col("product_id").asc())
@@ -244,29 +209,21 @@ def admit_requests_stream(requests_stream: DataFrame, opening_stock: DataFrame)
     """Admission with each product's stock carried in keyed state across micro-batches.
 
     Within a micro-batch requests are taken in (requested_at, request_id) order; across batches in
-    arrival order. Retried requests are removed first (state kept one day of request time).
+    arrival order. Retried requests are removed first; the ids of decided requests are kept for good,
+    so that a request gets its decision however late it arrives.
     """
-    from shelfwatch.operators.common import bounded_broadcast
-
     ship_package(requests_stream.sparkSession)
-    opening = bounded_broadcast(opening_stock.groupBy("product_id").agg(F.max("opening").alias("opening")))
-    unique = requests_stream.withWatermark("requested_at", "1 day").dropDuplicatesWithinWatermark(["request_id"])
+    opening = opening_stock.groupBy("product_id").agg(F.max("opening").alias("opening"))
+    unique = requests_stream.dropDuplicates(["request_id"])
     staged = unique.join(opening, "product_id", "left").withColumn(
         "opening", F.greatest(F.coalesce("opening", F.lit(0)), F.lit(0)))
     return staged.groupBy("product_id").applyInPandasWithState(
         _admit_state, ADMIT_STREAM_SCHEMA, "level LONG", "append", GroupStateTimeout.NoTimeout)
 
 
-def session_rows(beats_stream: DataFrame, max_gap: dt.timedelta = dt.timedelta(seconds=90),
-                 disorder: dt.timedelta = dt.timedelta(minutes=10)) -> DataFrame:
-    """Watcher liveness sessions as a stream (beats at most ``max_gap`` apart share a session)."""
-    gap_us = int(max_gap.total_seconds() * 1_000_000) + 1
-    distinct = beats_stream.withWatermark("beat_time", _delay(disorder)).dropDuplicatesWithinWatermark(
-        ["watcher", "beat_time"])
-    return distinct.groupBy(F.session_window("beat_time", f"{gap_us} microseconds"), "watcher").agg(
-        F.min("beat_time").alias("session_start"), F.max("beat_time").alias("session_end"),
-        F.count(F.lit(1)).alias("beats"),
-    ).select("watcher", "session_start", "session_end", "beats")
+def distinct_beats(beats: DataFrame) -> DataFrame:
+    """The different beats of one batch of rows; sessions are made of these on reading."""
+    return beats.filter(F.col("watcher").isNotNull() & F.col("beat_time").isNotNull()).select("watcher", "feed", "beat_time").distinct()
 
 
 def latest_levels(movements: DataFrame) -> DataFrame:
@@ -286,24 +243,6 @@ def ingest_columns(entity: str) -> list[str]:
     return ["message_id", *TABLE_COLUMNS[entity]]
 
 
-def dead_letter_window_counts_batch(dead_letters: DataFrame, after=None) -> DataFrame:
-    """Dead letters per window over a static table, for windows ending after ``after``."""
-    timed = dead_letters.withColumn("t", iso_event_time(F.col("timestamp"))).filter(F.col("t").isNotNull())
-    out = timed.groupBy(F.window("t", WINDOW)).agg(F.count(F.lit(1)).alias("n")).select(
-        F.col("window.end").alias("as_of"), "n")
-    return out if after is None else out.filter(F.col("as_of") > F.lit(after))
-
-
-def fast_mover_units_batch(orders: DataFrame, after=None, limit: dt.timedelta = LATE_LIMIT) -> DataFrame:
-    """Sliding-window units over a static table, for windows ending after ``after``."""
-    rows = on_time(orders.filter(
-        (F.col("order_status") == "completed") & F.col("product_id").isNotNull() & F.col("quantity").isNotNull()), limit)
-    out = rows.groupBy(F.window("event_time", "1 hour", WINDOW), "product_id").agg(
-        F.sum("quantity").cast("bigint").alias("units")).select(
-        F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "product_id", "units")
-    return out if after is None else out.filter(F.col("window_end") > F.lit(after))
-
-
 def merge_levels(previous: DataFrame, latest: DataFrame) -> DataFrame:
     """Merge two current-stock tables, keeping per product the later movement."""
     both = previous.unionByName(latest)

@@ -42,17 +42,6 @@ def run_until_caught_up(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
-def final_watermark(query: StreamingQuery):
-    """The event-time watermark the query reached (None before any watermark)."""
-    import datetime as dt
-
-    for progress in reversed(query.recentProgress or []):
-        wm = (progress.get("eventTime") or {}).get("watermark")
-        if wm:
-            return dt.datetime.strptime(wm, "%Y-%m-%dT%H:%M:%S.%fZ")
-    return None
-
-
 def job_folders(spark: SparkSession, job: str, base: str | None = None) -> dict[str, str]:
     """Checkpoint, output and staging folders for one run of a streaming job."""
     root = base or work_dir(spark, job)

@@ -3,8 +3,9 @@
 import datetime as dt
 import os
 import tempfile
+from decimal import Decimal
 
-import pandas as pd
+import pyarrow as pa
 import pyarrow.parquet as pq
 
 from tests import oracles
@@ -28,9 +29,52 @@ def test_ingest_stream_equals_batch_and_survives_restart(spark, small_dir):
     assert again.count() == batch.count()
 
 
+def _orders(rows):
+    # made-up orders: (event time, load time, status, name)
+    names = ["id", "order_id", "product_id", "product_name", "category", "quantity", "price", "customer_id", "channel", "order_status", "timestamp", "loaded_at"]
+    make = [("d", "o", "P", n, "c", 2, Decimal("1.00"), "u", "web", s, e.isoformat(), ld) for e, ld, s, n in rows]
+    kinds = [pa.string()] * 5 + [pa.int64(), pa.decimal128(12, 2)] + [pa.string()] * 4 + [pa.timestamp("us", "UTC")]
+    return pa.table({n: pa.array(c, k) for n, c, k in zip(names, zip(*make), kinds)})
+
+
+def _letters(times):
+    text = pa.string()
+    return pa.table({"source": pa.array(["parse"] * len(times), text), "raw_message": pa.array(["x"] * len(times), text),
+                     "failure_reason": pa.array(["y"] * len(times), text), "timestamp": pa.array([t.isoformat() for t in times], text)})
+
+
+def test_windowed_streams_equal_batch_over_files_and_restarts(spark):
+    """Several files, an idle restart, new data, a clock two hours ahead and a dead letter three days old."""
+    t = dt.datetime(2026, 3, 14, 10, 1, tzinfo=dt.timezone.utc)
+    minute = dt.timedelta(minutes=1)
+    orders = [[(t, t, "failed", "a"), (t + 120 * minute, t, "failed", "b"), (t, t + minute, "completed", "a")],
+              [(t + minute, t + 2 * minute, "failed", "a"), (t, t + 20 * minute, "failed", "late")],
+              [(t + 2 * minute, t + 3 * minute, "failed", "a"), (t + 7 * minute, t + 8 * minute, "completed", "a")]]
+    letters = [[t, t], [t + minute], [t - dt.timedelta(days=3), t + minute]]
+    root = tempfile.mkdtemp(prefix="windows-")
+    jobs = [streams.stockout_windows, streams.failure_windows, streams.alert_stream, streams.fast_movers_windows]
+    bases = [tempfile.mkdtemp(prefix="windows-base-") for _ in jobs]
+    for name in ("order_log", "dead_letters"):
+        os.makedirs(os.path.join(root, name))
+    for i, (o, d) in enumerate(zip(orders, letters)):
+        pq.write_table(_orders(o), os.path.join(root, "order_log", f"part-{i}.parquet"))
+        pq.write_table(_letters(d), os.path.join(root, "dead_letters", f"part-{i}.parquet"))
+        if i:
+            for _ in range(2):
+                got = [job(spark, root, base=base) for job, base in zip(jobs, bases)]
+    start = dt.datetime(2026, 3, 14, 10, 0)
+    assert _bag(got[0], ["window_start", "product_name", "failed_orders"]) == [(start, "a", 3), (start + 120 * minute, "b", 1)]
+    assert _bag(got[1], ["window_start", "failed_events", "parse_failures"]) == [(start - dt.timedelta(days=3), 1, 1), (start, 4, 4)]
+    assert _bag(got[2], ["as_of", "kind", "count", "events"]) == sorted([
+        (start + 5 * minute, "stockout", 1, 3), (start + 125 * minute, "stockout", 1, 1),
+        (start + 5 * minute, "failed_events", 4, 4), (start + 5 * minute - dt.timedelta(days=3), "failed_events", 1, 1)], key=repr)
+    units = {r.window_start: r.units for r in got[3].collect()}
+    assert units == {start + k * 5 * minute: (2 if k <= -11 or k == 1 else 4) for k in range(-11, 2)}
+
+
 def test_stockout_windows_equal_batch(spark, small_dir):
     got = streams.stockout_windows(spark, small_dir)
-    expected = pipelines.stockout_window_counts_batch(read_table(spark, small_dir, "order_log"))
+    expected = pipelines.stockout_window_counts(read_table(spark, small_dir, "order_log"))
     cols = ["window_start", "product_name", "category", "failed_orders"]
     assert _bag(got, cols) == _bag(expected, cols)
 
