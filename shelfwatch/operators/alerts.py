@@ -71,8 +71,7 @@ def dead_letter_alert(dead_letters: DataFrame, as_of, lookback: dt.timedelta = D
         n,
         F.format_string("[PIPELINE ALERT] %d failed events detected", n).alias("subject"),
         F.format_string(
-            "%d messages failed to process in the last " + span
-            + " and were routed to the dead-letter table.\n\nCheck the dead-letter table for details.",
+            "Dead letters recorded in " + span + " before the check: %d. Their reasons and payloads are kept for replay.",
             n,
         ).alias("body"),
     )

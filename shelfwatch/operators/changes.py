@@ -55,10 +55,11 @@ def change_events(messages: DataFrame, entity: str) -> DataFrame:
         op.alias("op"), doc_id.alias("doc_key"), ctime.alias("cluster_time"),
         outcome.isNull().alias("valid"),
         *[v.alias(c) for c, v in values.items()],
-    ).filter(F.col("op").isin(*OPERATIONS) & F.col("doc_key").isNotNull())
+    )
+    complete = F.col("op").isin(*OPERATIONS) & F.col("doc_key").isNotNull() & F.col("cluster_time").rlike(CLUSTER_TIME)
+    staged = route(staged, complete, staged.columns)
     staged = staged.withColumn("cs", F.regexp_extract("cluster_time", CLUSTER_TIME, 1).try_cast("decimal(20,0)")) \
-        .withColumn("ci", F.regexp_extract("cluster_time", CLUSTER_TIME, 2).try_cast("decimal(20,0)")) \
-        .filter(F.col("cluster_time").rlike(CLUSTER_TIME))
+        .withColumn("ci", F.regexp_extract("cluster_time", CLUSTER_TIME, 2).try_cast("decimal(20,0)"))
     cols = [c for c in staged.columns if c not in ("doc_key", "cluster_time", "op")]
     # repeated deliveries of one change: keep its first publication
     first = staged.groupBy("doc_key", "cluster_time", "op").agg(
@@ -79,7 +80,11 @@ def current_versions(events: DataFrame, entity: str) -> DataFrame:
 
 def apply_changes(messages: DataFrame, entity: str) -> DataFrame:
     """Current state after all change events of one feed: one row per present document."""
-    versions = current_versions(change_events(messages, entity), entity)
+    return present_documents(current_versions(change_events(messages, entity), entity), entity)
+
+
+def present_documents(versions: DataFrame, entity: str) -> DataFrame:
+    """The documents of a version table that aren't deleted."""
     cols = TABLE_COLUMNS[entity][:-1]
     return versions.filter(~F.col("deleted")).select(
         *cols, iso_event_time(F.col("timestamp")).alias("event_time"), "version_time")

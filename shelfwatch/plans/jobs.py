@@ -3,19 +3,26 @@
 Each job reads the warehouse tables it needs from ``data_dir`` and applies one operator. Where an
 operator takes a point in time and none is given, the job derives it from the data (for example,
 the latest failed order), because historical tables make the wall clock meaningless.
+
+Jobs that load or derive tables also write them: ``warehouse`` is the folder of written tables (a new one under the
+checkpoint folder if not given) and ``load`` names the run. Running a load again replaces its rows.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.timeparse import iso_event_time
 from shelfwatch.operators import admission, alerts, changes, dedup, forecast, ingest, monitoring, quality, sales, stock
-from shelfwatch.session import ensure_conf, work_dir
+from shelfwatch.session import ensure_conf
 from shelfwatch.sources.tables import Tables
+from shelfwatch.sources.warehouse import Warehouse
+
+LOG = logging.getLogger(__name__)
 
 
 def _tables(spark: SparkSession, data_dir: str) -> Tables:
@@ -47,33 +54,72 @@ def latest_publish_time(t: Tables) -> dt.datetime | None:
 
 # --- ingestion --------------------------------------------------------------------------------
 
-def ingest_orders(spark, data_dir):
-    return ingest.ingest_orders(_tables(spark, data_dir).feed_messages)
+def _load_feed(spark, data_dir, entity, warehouse, load):
+    """Append a feed's accepted rows to its table, by event date, and its rejects to the shared dead letters."""
+    store = Warehouse(spark, warehouse)
+    classified = ingest.classify_messages(_tables(spark, data_dir).feed_messages.filter(F.col("feed") == entity), entity).persist()
+    try:
+        rows = ingest.accepted_rows(classified, entity)
+        loaded = store.append(_dated(rows), entity, load, ["event_date"])
+        _store_dead_letters(store, ingest.dead_letter_rows(classified), entity, load)
+    finally:
+        classified.unpersist()
+    return loaded.select(rows.columns)
+
+
+def _dated(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("event_date", F.to_date("event_time"))
+
+
+def _store_dead_letters(store: Warehouse, letters: DataFrame, entity: str, load: str) -> DataFrame:
+    """Each feed has its own folder in the dead-letter table, so loads of the two feeds don't meet."""
+    stamped = letters.withColumn("entity", F.lit(entity)).withColumn("recorded_at", F.current_timestamp())
+    return store.append(stamped, f"dead_letters/entity={entity}", load)
+
+
+def ingest_orders(spark, data_dir, warehouse=None, load="full"):
+    return _load_feed(spark, data_dir, "orders", warehouse, load)
 
 
-def ingest_inventory(spark, data_dir):
-    return ingest.ingest_inventory(_tables(spark, data_dir).feed_messages)
+def ingest_inventory(spark, data_dir, warehouse=None, load="full"):
+    return _load_feed(spark, data_dir, "inventory", warehouse, load)
 
 
-def quarantine_feed_messages(spark, data_dir):
-    return ingest.quarantine_feed_messages(_tables(spark, data_dir).feed_messages)
+def quarantine_feed_messages(spark, data_dir, warehouse=None, load="full"):
+    """Store the rejects of both feeds, and of messages from unknown feeds, in the dead-letter table."""
+    store = Warehouse(spark, warehouse)
+    letters = ingest.quarantine_feed_messages(_tables(spark, data_dir).feed_messages).persist()
+    feed, out = F.coalesce("feed", F.lit("")), []
+    try:
+        for entity, own in (("orders", feed == "orders"), ("inventory", feed == "inventory"), ("unknown", ~feed.isin("orders", "inventory"))):
+            out.append(_store_dead_letters(store, letters.filter(own), entity, load).select(letters.columns))
+    finally:
+        letters.unpersist()
+    return out[0].unionByName(out[1]).unionByName(out[2])
 
 
 def load_reconciliation(spark, data_dir):
     return ingest.load_reconciliation(_tables(spark, data_dir).feed_messages)
 
 
-def replay_dead_letters(spark, data_dir):
+def replay_dead_letters(spark, data_dir, warehouse=None, load="full"):
     t = _tables(spark, data_dir)
-    return changes.replay_dead_letters(t.dead_letters, t.order_log)
+    rows = changes.replay_dead_letters(t.dead_letters, t.order_log)
+    return Warehouse(spark, warehouse).append(_dated(rows), "orders", f"replay-{load}", ["event_date"]).select(rows.columns)
 
 
-def apply_order_changes(spark, data_dir):
-    return changes.apply_order_changes(_tables(spark, data_dir).feed_messages)
+def _merge_changes(spark, data_dir, entity, warehouse):
+    versions = changes.current_versions(changes.change_events(_tables(spark, data_dir).feed_messages, entity), entity)
+    state = Warehouse(spark, warehouse).merge(versions, f"current_{entity}", "doc_key", changes.merge_versions)
+    return changes.present_documents(state, entity)
 
 
-def apply_inventory_changes(spark, data_dir):
-    return changes.apply_inventory_changes(_tables(spark, data_dir).feed_messages)
+def apply_order_changes(spark, data_dir, warehouse=None):
+    return _merge_changes(spark, data_dir, "orders", warehouse)
+
+
+def apply_inventory_changes(spark, data_dir, warehouse=None):
+    return _merge_changes(spark, data_dir, "inventory", warehouse)
 
 
 def encode_change_messages(spark, data_dir):
@@ -106,10 +152,27 @@ def stockout_alert(spark, data_dir, as_of=None, lookback=alerts.DEFAULT_LOOKBACK
     return alerts.stockout_alert(t.order_log, as_of, lookback)
 
 
-def alert_cycle(spark, data_dir, as_of=None, lookback=alerts.DEFAULT_LOOKBACK):
-    t = _tables(spark, data_dir)
+def alert_cycle(spark, data_dir, as_of=None, lookback=alerts.DEFAULT_LOOKBACK, warehouse=None):
+    """The scheduled check: append the alerts due at ``as_of`` to the alerts table.
+
+    Each check runs on its own. If one fails, its error is logged and the other's alert still goes out;
+    only if both fail does the run fail.
+    """
+    t, store = _tables(spark, data_dir), Warehouse(spark, warehouse)
     as_of = as_of or latest_failed_order_time(t)
-    return alerts.alert_cycle(t.order_log, t.dead_letters, as_of, lookback)
+    load = str(as_of).replace(" ", "T").replace(":", "")
+    checks = {"failed_events": lambda: alerts.dead_letter_alert(t.dead_letters, as_of, lookback),
+              "stockout": lambda: alerts.stockout_alert(t.order_log, as_of, lookback)}
+    written, errors = [], []
+    for kind, check in checks.items():
+        try:
+            written.append(store.append(check().select(*alerts.ALERT_COLUMNS), "alerts", f"{load}-{kind}"))
+        except Exception as error:
+            LOG.exception("alert check %s failed", kind)
+            errors.append(error)
+    if not written:
+        raise errors[0]
+    return written[0] if len(written) == 1 else written[0].unionByName(written[1])
 
 
 def alert_backfill(spark, data_dir, start=None, end=None):
@@ -131,8 +194,8 @@ def failure_spikes(spark, data_dir):
 
 # --- dedup and sales --------------------------------------------------------------------------
 
-def dedup_orders(spark, data_dir):
-    return dedup.dedup_orders(_tables(spark, data_dir).order_log)
+def dedup_orders(spark, data_dir, warehouse=None, load="full"):
+    return Warehouse(spark, warehouse).append(dedup.dedup_orders(_tables(spark, data_dir).order_log), "orders_deduplicated", load)
 
 
 def dedup_movements(spark, data_dir):
@@ -177,15 +240,20 @@ def distinct_customers_approx(spark, data_dir):
     return sales.distinct_customers_approx(_tables(spark, data_dir).order_log)
 
 
-def product_daily_summary(spark, data_dir):
+def product_daily_summary(spark, data_dir, warehouse=None):
+    """Written by day; running a day again replaces that day alone."""
     t = _tables(spark, data_dir)
-    return sales.product_daily_summary(t.order_log, t.stock_movements, t.catalogue)
+    rows = sales.product_daily_summary(t.order_log, t.stock_movements, t.catalogue)
+    return Warehouse(spark, warehouse).replace_partitions(rows, "product_days", "day")
 
 
 # --- quality ----------------------------------------------------------------------------------
 
-def timestamp_audit(spark, data_dir):
-    t = _tables(spark, data_dir)
+def timestamp_audit(spark, data_dir, warehouse=None, load="full"):
+    """Also stores the rows with unreadable times, by table."""
+    t, store = _tables(spark, data_dir), Warehouse(spark, warehouse)
+    for name in ("order_log", "stock_movements"):
+        store.append(quality.invalid_time_rows(getattr(t, name)), f"invalid_times/table={name}", load)
     return quality.timestamp_audit(t.order_log, t.stock_movements)
 
 
@@ -211,9 +279,17 @@ def current_stock(spark, data_dir, as_of=None):
     return stock.current_stock(t.stock_movements, as_of or latest_movement_time(t))
 
 
-def low_stock_alert(spark, data_dir, as_of=None, threshold: int = 3):
-    t = _tables(spark, data_dir)
-    return stock.low_stock_alert(t.stock_movements, t.catalogue, as_of or latest_movement_time(t), threshold)
+def low_stock_alert(spark, data_dir, as_of=None, threshold: int = 3, warehouse=None):
+    """Products low on stock; if there are any, one alert goes to the alerts table."""
+    t, store = _tables(spark, data_dir), Warehouse(spark, warehouse)
+    as_of = as_of or latest_movement_time(t)
+    load = str(as_of).replace(" ", "T").replace(":", "")
+    rows = store.append(stock.low_stock_alert(t.stock_movements, t.catalogue, as_of, threshold), "low_stock", load)
+    alert = rows.agg(F.count("*").alias("n"), F.max("as_of").alias("as_of")).filter("n > 0").select(
+        F.lit("low_stock").alias("kind"), "as_of", F.format_string("[LOW STOCK] %d product(s)", "n").alias("subject"),
+        F.lit(f"Products with at most {threshold} units left are in the table low_stock.").alias("body"))
+    store.append(alert, "alerts", f"{load}-low_stock")
+    return rows
 
 
 def ledger_gaps(spark, data_dir):
@@ -255,9 +331,12 @@ def enrich_requests(spark, data_dir):
     return admission.enrich_requests(t.checkout_requests, t.catalogue)
 
 
-def admit_requests(spark, data_dir):
-    t = _tables(spark, data_dir)
-    return admission.admit_requests(t.checkout_requests, t.opening_stock)
+def admit_requests(spark, data_dir, warehouse=None, load="full"):
+    """Decide requests; store every decision as an order and a movement for each completed one."""
+    t, store = _tables(spark, data_dir), Warehouse(spark, warehouse)
+    decided = store.append(admission.admit_with_chunks(t.checkout_requests, t.opening_stock), "admitted_orders", load)
+    store.append(admission.completed_movements(decided), "admitted_movements", load)
+    return decided.select(*admission.ADMIT_COLUMNS)
 
 
 def request_ledger(spark, data_dir):
@@ -307,6 +386,7 @@ def feed_health_report(spark, data_dir):
 
 # --- forecasting ------------------------------------------------------------------------------
 
-def demand_forecast(spark, data_dir, cutoff=None, model_path=None):
+def demand_forecast(spark, data_dir, cutoff=None, warehouse=None):
+    """The fitted model is stored as the table demand_model."""
     t = _tables(spark, data_dir)
-    return forecast.demand_forecast(t.order_log, cutoff, model_path or work_dir(spark, "demand_forecast_model"))
+    return forecast.demand_forecast(t.order_log, cutoff, Warehouse(spark, warehouse).path("demand_model"))

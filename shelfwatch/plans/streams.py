@@ -64,6 +64,17 @@ def _ingest(spark, data_dir, entity, base):
     return read_batches(spark, table, schema).select(*P.ingest_columns(entity))
 
 
+def ingest_feeds(spark, data_dir, base=None, available_now=True):
+    """Both feeds as one service: two queries side by side that share the dead-letter table.
+
+    Returns the running queries; with ``available_now`` they end once they have caught up.
+    """
+    f = _folders(spark, "ingest_feeds", base)
+    return [P.start_ingest(table_stream(spark, data_dir, "feed_messages", f["staging"]), entity, os.path.join(f["output"], entity),
+                           os.path.join(f["output"], "dead_letters"), os.path.join(f["checkpoint"], entity), available_now)
+            for entity in ("orders", "inventory")]
+
+
 def ingest_orders_stream(spark, data_dir, base=None):
     return _ingest(spark, data_dir, "orders", base)
 
