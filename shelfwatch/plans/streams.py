@@ -55,7 +55,7 @@ def _run_batches(stream: DataFrame, fn, checkpoint: str, mode: str = "append", n
 
 def _ingest(spark, data_dir, entity, base):
     f = _folders(spark, f"ingest_{entity}_stream", base)
-    stream = table_stream(spark, data_dir, "feed_messages", f["staging"])
+    stream = table_stream(spark, data_dir, "feed_messages")
     table = os.path.join(f["output"], entity)
     letters = os.path.join(f["output"], "dead_letters")
     q = P.start_ingest(stream, entity, table, letters, os.path.join(f["checkpoint"], entity))
@@ -70,7 +70,7 @@ def ingest_feeds(spark, data_dir, base=None, available_now=True):
     Returns the running queries; with ``available_now`` they end once they have caught up.
     """
     f = _folders(spark, "ingest_feeds", base)
-    return [P.start_ingest(table_stream(spark, data_dir, "feed_messages", f["staging"]), entity, os.path.join(f["output"], entity),
+    return [P.start_ingest(table_stream(spark, data_dir, "feed_messages"), entity, os.path.join(f["output"], entity),
                            os.path.join(f["output"], "dead_letters"), os.path.join(f["checkpoint"], entity), available_now)
             for entity in ("orders", "inventory")]
 
@@ -90,7 +90,7 @@ _STOCKOUT_SCHEMA = ("window_start TIMESTAMP, window_end TIMESTAMP, product_name
 def _partials(spark, data_dir, table, f, name, count, schema):
     """Catch up with ``table``, writing ``count`` of each micro-batch; all partial results so far."""
     out = os.path.join(f["output"], name)
-    stream = table_stream(spark, data_dir, table, f["staging"])
+    stream = table_stream(spark, data_dir, table)
     _run_batches(stream, lambda df, i: write_batch(count(df), out, i), os.path.join(f["checkpoint"], name))
     return read_batches(spark, out, schema)
 
@@ -127,7 +127,7 @@ def fast_movers_windows(spark, data_dir, base=None):
 def dedup_orders_stream(spark, data_dir, base=None):
     f = _folders(spark, "dedup_orders_stream", base)
     out = f["output"]
-    passed = P.dedup_orders_stream(table_stream(spark, data_dir, "order_log", f["staging"]))
+    passed = P.dedup_orders_stream(table_stream(spark, data_dir, "order_log"))
     _run_batches(passed, lambda df, i: write_batch(df, out, i), f["checkpoint"])
     return read_batches(spark, out, P.ORDER_STREAM_SCHEMA)
 
@@ -156,7 +156,7 @@ def current_stock_stream(spark, data_dir, base=None):
             latest = P.merge_levels(prev, latest)
         latest.write.mode("overwrite").parquet(os.path.join(versions, f"v={batch_id}"))
 
-    _run_batches(table_stream(spark, data_dir, "stock_movements", f["staging"]), upsert, f["checkpoint"])
+    _run_batches(table_stream(spark, data_dir, "stock_movements"), upsert, f["checkpoint"])
     last = _latest_version(spark, versions)
     if last is None:
         return spark.createDataFrame([], _CURRENT_SCHEMA).select("product_id", "stock", "last_movement_at", "inventory_id")
@@ -173,7 +173,7 @@ def _latest_version(spark, folder: str, below: int | None = None):
 def admit_requests_stream(spark, data_dir, base=None):
     f = _folders(spark, "admit_requests_stream", base)
     out = f["output"]
-    decided = P.admit_requests_stream(table_stream(spark, data_dir, "checkout_requests", f["staging"]),
+    decided = P.admit_requests_stream(table_stream(spark, data_dir, "checkout_requests"),
                                       read_table(spark, data_dir, "opening_stock"))
     _run_batches(decided, lambda df, i: write_batch(df, out, i), f["checkpoint"])
     return read_batches(spark, out, P.ADMIT_STREAM_SCHEMA)

@@ -69,12 +69,14 @@ def build_session(master: str = "local[*]", app_name: str = "shelfwatch",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Taken from the cluster's ``spark.checkpoint.dir``. Only when the session has none (a local
-    run or a test) is a fresh local folder created and registered.
+    Taken from the cluster's ``spark.checkpoint.dir``, which a cluster must have. A session in one
+    local process without it gets a fresh local folder.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not sc.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="shelfwatch-ckpt-")
         sc.setCheckpointDir(root)
         root = sc.getCheckpointDir() or root

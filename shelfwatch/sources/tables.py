@@ -56,9 +56,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def read_table_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of the Parquet files of table ``name`` in folder ``path``, in file order."""
+def read_table_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None,
+                      only: str | None = None) -> DataFrame:
+    """Streaming read of the Parquet files of table ``name`` in folder ``path``, in file order; with
+    ``only``, of files with that name."""
     reader = spark.readStream.schema(SCHEMAS[name])
+    if only:
+        reader = reader.option("pathGlobFilter", only)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)

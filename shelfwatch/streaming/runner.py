@@ -11,29 +11,19 @@ from shelfwatch.sources.tables import read_table_stream, table_path
 from shelfwatch.session import ensure_conf, work_dir
 
 
-def source_folder(spark: SparkSession, data_dir: str, name: str, staging: str) -> str:
-    """A folder holding table ``name``'s Parquet files, for a file stream source.
+def table_stream(spark: SparkSession, data_dir: str, name: str,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming read of a warehouse table (explicit schema, file order).
 
-    Table folders are used as they are. A table stored as a single file is linked into a fresh
-    folder under ``staging`` (the file itself is only read).
+    File streams watch folders. A table stored as a single file is read by watching the data folder for that
+    file's name alone.
     """
-    path = table_path(data_dir, name)
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if os.path.isdir(local) or not os.path.exists(local):
-        return path
-    folder = os.path.join(staging, "sources", name)
-    os.makedirs(folder, exist_ok=True)
-    link = os.path.join(folder, "part-00000.parquet")
-    if not os.path.exists(link):
-        os.symlink(os.path.abspath(local), link)
-    return folder
-
-
-def table_stream(spark: SparkSession, data_dir: str, name: str, staging: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of a warehouse table (explicit schema, file order)."""
     ensure_conf(spark)
-    return read_table_stream(spark, source_folder(spark, data_dir, name, staging), name, max_files_per_trigger)
+    path = table_path(data_dir, name)
+    fs, p = _fs(spark, path)
+    if fs.exists(p) and fs.getFileStatus(p).isFile():
+        return read_table_stream(spark, data_dir, name, max_files_per_trigger, only=f"{name}.parquet")
+    return read_table_stream(spark, path, name, max_files_per_trigger)
 
 
 def run_until_caught_up(query: StreamingQuery) -> StreamingQuery:
@@ -43,13 +33,12 @@ def run_until_caught_up(query: StreamingQuery) -> StreamingQuery:
 
 
 def job_folders(spark: SparkSession, job: str, base: str | None = None) -> dict[str, str]:
-    """Checkpoint, output and staging folders for one run of a streaming job."""
+    """Checkpoint and output folders for one run of a streaming job."""
     root = base or work_dir(spark, job)
     return {
         "root": root,
         "checkpoint": os.path.join(root, "checkpoint"),
         "output": os.path.join(root, "output"),
-        "staging": os.path.join(root, "staging"),
     }
 
 
