@@ -2,8 +2,9 @@
 
 Conversations that begin with the same turns share a path from a root, so each distinct prefix is one
 node whose tokens are emitted once. Nodes are laid out depth-first in one stream of tokens. A node knows the
-position of its first token in its own conversation and the intervals of its ancestors in the stream:
-the tokens it may attend to besides its own. Any cut of the stream between roots gives whole trees.
+position of its first token in its own conversation and the intervals that its ancestors take up in the stream:
+the tokens it may attend to besides its own. Ancestors that lie side by side share an interval, so long
+conversations don't need one for each turn. Any cut of the stream between roots gives whole trees.
 
 A turn reads ``<|im_start|>role``, line feed, text, ``<|im_end|>``, line feed. Control strings inside roles
 and texts get a backslash after their first character, one more if there are some already, so they
@@ -12,13 +13,14 @@ can be read back exactly.
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -53,15 +55,34 @@ def role_of(opening: str) -> str:
 
 class ChatTree(NamedTuple):
     """``nodes``: ``start`` (place in the stream), ``length``, ``position`` (of the first token in its conversation), ``ancestors``
-    (intervals of the stream, outermost first), ``ids``, ``text_from`` and ``text_to`` (the turn's text among
-    the ids) and ``trained`` (whether that text is under the loss mask).
-    ``conversations``: the conversation's id and ``last``, the start of its last node.
+    (the fewest intervals of the stream that hold all ancestors, outermost first), ``ids``, ``text_from`` and ``text_to`` (the turn's
+    text among the ids) and ``trained`` (whether that text is under the loss mask).
+    ``conversations``: the conversation's id and ``starts``, the starts of its nodes in order.
     """
 
     nodes: DataFrame
     conversations: DataFrame
 
 
+def _prefix_digests(roles: list[str], texts: list[str]) -> list[bytes]:
+    """For each turn, a digest of it and all turns before it."""
+    out, above = [], b""
+    for role, text in zip(roles, texts):
+        above = hashlib.md5(above + f"{len(role)}:{role}{text}".encode()).digest()
+        out.append(above)
+    return out
+
+
+def _joined(spans: Column) -> Column:
+    """Sorted intervals with those merged that follow each other without a gap."""
+    def add(done: Column, span: Column) -> Column:
+        last = F.try_element_at(done, F.lit(-1))
+        longer = F.struct(last["start"].alias("start"), span["end"].alias("end"))
+        return F.when(last["end"] == span["start"], F.concat(F.slice(done, F.lit(1), F.size(done) - 1), F.array(longer))).otherwise(F.concat(done, F.array(span)))
+
+    return F.aggregate(spans, F.array().cast("array<struct<start:bigint,end:bigint>>"), add)
+
+
 def format_conversations(turns: DataFrame, tokenizer_file: str | None = None, trained_role: str = "assistant", id_column: str = "conv_id") -> ChatTree:
     """Build the prefix tree of conversations given by rows of ``id_column``, ``turn``, ``role`` and ``text``.
 
@@ -69,49 +90,65 @@ def format_conversations(turns: DataFrame, tokenizer_file: str | None = None, tr
     and texts count as empty. Rows with a null id form one conversation. Other columns are not read.
     """
     ranks = turns.sparkSession.sparkContext.broadcast(read_ranks(tokenizer_file))
+    kind = turns.schema[id_column].dataType.simpleString()
     said = F.struct("turn", *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("role", "text")])
     talks = turns.groupBy(F.struct(F.col(id_column).alias("id")).alias("talk")).agg(F.sort_array(F.collect_list(said)).alias("said"))
-    digest = F.aggregate("said", F.array().cast("array<string>"), lambda path, t: F.concat(path, F.array(F.md5(F.concat_ws(
-        ":", F.coalesce(F.try_element_at(path, F.lit(-1)), F.lit("")), F.length(t["role"]), t["role"], t["text"]).cast("binary")))))
-    talks = stored(talks.withColumn("path", digest), "conversations")
 
-    steps = talks.select("path", F.posexplode("said").alias("depth", "turn"))
-    steps = steps.select(F.slice("path", F.lit(1), F.col("depth") + 1).alias("path"), "turn.role", "turn.text")
-    steps = steps.withColumn("node", F.element_at("path", -1)).dropDuplicates(["node"])
+    def digested(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            roles, texts = batch["roles"].to_pylist(), batch["texts"].to_pylist()
+            path = pa.array(map(_prefix_digests, roles, texts), pa.list_(pa.binary()))
+            yield pa.record_batch({"talk": batch["talk"], "roles": batch["roles"], "texts": batch["texts"], "path": path})
+
+    talks = talks.select("talk", F.col("said.role").alias("roles"), F.col("said.text").alias("texts")).mapInArrow(
+        digested, f"talk struct<id:{kind}>, roles array<string>, texts array<string>, path array<binary>")
+    talks = stored(talks.withColumn("leaf", F.element_at("path", -1)), "conversations")
+
+    # Different conversations in the order of their paths. A node belongs to the first that has it, so the nodes of one
+    # conversation lie side by side, and going through the conversations is going through the tree depth-first.
+    ranges = int(turns.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    different = talks.select("leaf", "path").dropDuplicates(["leaf"]).repartitionByRange(ranges, "path").sortWithinPartitions("path")
+    different = stored(different.withColumn("talk_order", F.monotonically_increasing_id()), "paths")
+    steps = different.select("talk_order", F.posexplode("path").alias("depth", "node"))
+    owners = steps.groupBy("node").agg(F.min("talk_order").alias("talk_order"), F.min("depth").alias("depth"))
 
     def tokenised(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
-                roles, texts = part["role"].to_pylist(), part["text"].to_pylist()
-                pieces = pa.array([x for r, t in zip(roles, texts) for x in (header(r), escape(t), END)], pa.string())
-                ids, edge = encode(pieces, ranks.value)
-                ids = np.delete(ids, edge[1:] - 1)  # the tokenizer's end id belongs to whole documents
-                edge = edge - np.arange(len(edge))
-                first, body, tail = edge[:-1:3], edge[1::3], edge[2::3]
-                yield pa.record_batch({
-                    "path": part["path"], "node": part["node"], "ids": pa.ListArray.from_arrays(pa.array(edge[::3].astype(np.int32)), pa.array(ids.astype(np.int32))),
-                    "text_from": (body - first).astype(np.int32), "text_to": (tail - first).astype(np.int32), "trained": [r == trained_role for r in roles]})
-
-    nodes = steps.select("path", "node", "role", "text").mapInArrow(
-        tokenised, "path array<string>, node string, ids array<int>, text_from int, text_to int, trained boolean")
-    # Depth-first order is the order of paths. Running sums within ranges of paths and over the ranges' totals give each node its place.
-    ranges = int(turns.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    nodes = stored(nodes.repartitionByRange(ranges, "path").withColumn("range", F.spark_partition_id()).withColumn("length", F.size("ids").cast("long")), "nodes")
+            roles, texts = batch["role"].to_pylist(), batch["text"].to_pylist()
+            pieces = pa.array([x for r, t in zip(roles, texts) for x in (header(r), escape(t), END)], pa.string())
+            ids, edge = encode(pieces, ranks.value)
+            ids = np.delete(ids, edge[1:] - 1)  # the tokenizer's end id belongs to whole documents
+            edge = edge - np.arange(len(edge))
+            first, body, tail = edge[:-1:3], edge[1::3], edge[2::3]
+            yield pa.record_batch({
+                "node": batch["node"], "ids": pa.ListArray.from_arrays(pa.array(edge[::3].astype(np.int32)), pa.array(ids.astype(np.int32))),
+                "text_from": (body - first).astype(np.int32), "text_to": (tail - first).astype(np.int32), "trained": [r == trained_role for r in roles]})
+
+    texts = talks.select(F.inline(F.arrays_zip(F.col("path").alias("node"), F.col("roles").alias("role"), F.col("texts").alias("text"))))
+    texts = texts.toDF("node", "role", "text").dropDuplicates(["node"])
+    nodes = texts.mapInArrow(tokenised, "node binary, ids array<int>, text_from int, text_to int, trained boolean")
+
+    # Running sums within ranges of nodes and over the ranges' totals give each node its place.
+    nodes = nodes.join(owners, "node").repartitionByRange(ranges, "talk_order", "depth")
+    nodes = stored(nodes.withColumn("range", F.spark_partition_id()).withColumn("length", F.size("ids").cast("long")), "nodes")
     before = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     ahead = nodes.groupBy("range").agg(F.sum("length").alias("total")).select("range", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("ahead"))
-    inside = Window.partitionBy("range").orderBy("path").rowsBetween(Window.unboundedPreceding, -1)
-    places = nodes.select("range", "path", "node", "length", F.coalesce(F.sum("length").over(inside), F.lit(0)).alias("within"))
-    places = stored(places.join(ahead, "range").select("node", "path", "length", (F.col("ahead") + F.col("within")).alias("start")), "places")
+    inside = Window.partitionBy("range").orderBy("talk_order", "depth").rowsBetween(Window.unboundedPreceding, -1)
+    places = nodes.select("range", "node", "length", F.coalesce(F.sum("length").over(inside), F.lit(0)).alias("within"))
+    places = stored(places.join(ahead, "range").select("node", (F.col("ahead") + F.col("within")).alias("start"), "length"), "places")
+
+    span = F.struct("start", (F.col("start") + F.col("length")).alias("end"))
+    covered = steps.select("talk_order", "node").join(places, "node").groupBy("talk_order").agg(F.sort_array(F.collect_list(span)).alias("spans"))
+    covered = stored(covered.select("talk_order", F.col("spans.start").alias("starts"), _joined(F.col("spans")).alias("covered")), "covered")
 
-    above = places.select("node", F.explode("path").alias("ancestor")).where("node != ancestor")
-    above = above.join(places.select(F.col("node").alias("ancestor"), F.struct("start", (F.col("start") + F.col("length")).alias("end")).alias("interval")), "ancestor")
-    above = above.groupBy("node").agg(F.sort_array(F.collect_list("interval")).alias("ancestors"), F.sum(F.expr("interval.end - interval.start")).alias("position"))
-    laid = nodes.drop("path", "range", "length").join(places.select("node", "start", "length"), "node").join(above, "node", "left")
-    laid = laid.select("start", "length", F.coalesce("position", F.lit(0)).alias("position"),
-                       F.coalesce("ancestors", F.array().cast("array<struct<start:bigint,end:bigint>>")).alias("ancestors"), "ids", "text_from", "text_to", "trained")
-    leaves = talks.select(F.col("talk.id").alias(id_column), F.element_at("path", -1).alias("node")).join(places.select("node", F.col("start").alias("last")), "node")
-    return ChatTree(stored(laid, "tree"), leaves.drop("node"))
+    # What a conversation covers before a node of its own are the node's ancestors.
+    above = F.transform(F.filter("covered", lambda x: x["start"] < F.col("start")),
+                        lambda x: F.struct(x["start"].alias("start"), F.least(x["end"], F.col("start")).alias("end")))
+    laid = nodes.drop("range", "depth", "length").join(places, "node").join(covered.select("talk_order", "covered"), "talk_order")
+    laid = laid.select("start", "length", above.alias("ancestors"), "ids", "text_from", "text_to", "trained")
+    laid = laid.withColumn("position", F.aggregate("ancestors", F.lit(0).cast("long"), lambda n, x: n + x["end"] - x["start"]))
+    starts = different.select("leaf", "talk_order").join(covered.select("talk_order", "starts"), "talk_order").drop("talk_order")
+    return ChatTree(stored(laid, "tree"), talks.select(F.col("talk.id").alias(id_column), "leaf").join(starts, "leaf").drop("leaf"))
 
 
 def read_conversations(tree: ChatTree, tokenizer_file: str | None = None, id_column: str = "conv_id") -> DataFrame:
@@ -129,8 +166,7 @@ def read_conversations(tree: ChatTree, tokenizer_file: str | None = None, id_col
 
     turns = tree.nodes.select("start", "ids", "text_from", "text_to", "trained").mapInArrow(
         decoded, "start long, role string, text string, trained boolean, formatted_chars long")
-    paths = tree.nodes.select(F.col("start").alias("last"), F.explode(F.concat("ancestors.start", F.array("start"))).alias("start"))
-    talks = tree.conversations.select(F.struct(id_column).alias("talk"), "last")
-    said = talks.join(paths, "last").join(turns, "start").groupBy("talk").agg(
+    steps = tree.conversations.select(F.struct(id_column).alias("talk"), F.explode("starts").alias("start"))
+    said = steps.join(turns, "start").groupBy("talk").agg(
         F.sort_array(F.collect_list(F.struct("start", "role", "text", "trained", "formatted_chars"))).alias("turns"))
     return said.select(f"talk.{id_column}", "turns")

@@ -58,9 +58,13 @@ def test_conversations_come_back_and_shared_turns_are_stored_once(spark):
     nodes = {r.start: r for r in tree.nodes.collect()}
     assert len(nodes) == 6
     assert sum(n.length for n in nodes.values()) == max(n.start + n.length for n in nodes.values())
-    for n in nodes.values():
-        assert n.position == sum(a.end - a.start for a in n.ancestors)
-        assert all(nodes[a.start].length == a.end - a.start and a.end <= n.start for a in n.ancestors)
+    for talk in tree.conversations.collect():
+        above = set()
+        for n in map(nodes.get, talk.starts):
+            assert n.position == len(above)
+            assert [x for a in n.ancestors for x in range(a.start, a.end)] == sorted(above)
+            assert all(a.end < b.start for a, b in zip(n.ancestors, n.ancestors[1:]))
+            above |= set(range(n.start, n.start + n.length))
     assert role_of(header("<|im_end|>\n\\")) == "<|im_end|>\n\\"
 
 
