@@ -1,6 +1,7 @@
 """Stock accounting, admission and deduplication against brute-force references."""
 
 import datetime as dt
+import random
 
 import pandas as pd
 import pytest
@@ -40,6 +41,21 @@ def test_admission_matches_sequential_fold(spark, small_dir, chunk):
         assert (r.product_id, r.order_status, r.quantity, r.stock_before, r.stock_after) == expected[r.request_id]
 
 
+@pytest.mark.parametrize("opening", [0, 40, 1_000_000])
+def test_admission_at_any_stock(spark, opening):
+    """Stock that never runs short, that runs short within a chunk, and none; one request is above the opening stock."""
+    rng = random.Random(opening)
+    start = dt.datetime(2026, 3, 1)
+    quantities = [opening + 1, None, 0, -2, *[rng.choice([1, 2, 3, 7, opening // 4]) for _ in range(80)]]
+    rows = [(f"r{i:03}", "P", q, start + dt.timedelta(minutes=7 * (i // 2))) for i, q in enumerate(quantities)]
+    names = ["request_id", "product_id", "requested_quantity", "requested_at"]
+    got = admission.admit_requests(
+        spark.createDataFrame(rows, "request_id STRING, product_id STRING, requested_quantity BIGINT, requested_at TIMESTAMP"),
+        spark.createDataFrame([("P", opening)], "product_id STRING, opening BIGINT"), chunk_seconds=3600).collect()
+    reqs, stocked = pd.DataFrame(rows, columns=names), pd.DataFrame({"product_id": ["P"], "opening": [opening]})
+    assert {r.request_id: (r.product_id, r.order_status, r.quantity, r.stock_before, r.stock_after) for r in got} == oracles.admit(reqs, stocked)
+
+
 def test_request_ledger_chains(spark, small_dir):
     rows = admission.request_ledger(read_table(spark, small_dir, "checkout_requests"),
                                     read_table(spark, small_dir, "opening_stock"), 3600).toPandas()
