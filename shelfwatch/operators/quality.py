@@ -63,12 +63,6 @@ def orphan_product_orders(order_log: DataFrame, catalogue: DataFrame) -> DataFra
     )
 
 
-def _drift(rows: DataFrame, field: str, observed: Column, expected: Column, differs: Column, cosmetic: Column) -> DataFrame:
-    return rows.filter(differs).select(
-        "product_id", F.lit(field).alias("field"), expected.alias("expected"), observed.alias("observed"),
-        cosmetic.alias("cosmetic"))
-
-
 def catalogue_drift(order_log: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Order rows whose copied name, category or price differ from the catalogue."""
     cat = catalogue.select(
@@ -76,16 +70,14 @@ def catalogue_drift(order_log: DataFrame, catalogue: DataFrame) -> DataFrame:
         F.col("price").alias("c_price"))
     rows = order_log.select("product_id", "product_name", "category", "price").join(cat, "product_id")
 
-    def text_drift(field: str, mine: str, theirs: str) -> DataFrame:
-        o, e = F.col(mine), F.col(theirs)
-        return _drift(rows, field, o, e, o.isNotNull() & e.isNotNull() & (o != e), collapsed(o) == collapsed(e))
+    def compared(field: str, theirs: str) -> Column:
+        o, e = F.col(field), F.col(theirs)
+        cosmetic = F.lit(False) if field == "price" else collapsed(o) == collapsed(e)
+        return F.struct(F.lit(field).alias("field"), e.cast("string").alias("expected"), o.cast("string").alias("observed"),
+                        (o != e).alias("differs"), cosmetic.alias("cosmetic"))
 
-    price = _drift(
-        rows, "price", F.col("price").cast("string"), F.col("c_price").cast("string"),
-        F.col("price").isNotNull() & F.col("c_price").isNotNull() & (F.col("price") != F.col("c_price")),
-        F.lit(False))
-    drifts = text_drift("product_name", "product_name", "c_name").unionByName(
-        text_drift("category", "category", "c_cat")).unionByName(price)
+    fields = F.array(compared("product_name", "c_name"), compared("category", "c_cat"), compared("price", "c_price"))
+    drifts = rows.select("product_id", F.inline(F.filter(fields, lambda f: f["differs"])))
     return drifts.groupBy("product_id", "field", "observed").agg(
         F.any_value("expected").alias("expected"),
         F.count(F.lit(1)).alias("rows"),
