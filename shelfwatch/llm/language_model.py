@@ -1,12 +1,13 @@
-"""Scoring texts with a word bigram model whose pair counts live in a log-frequency Bloom filter.
+"""Scoring texts with a word bigram model whose pair counts live in log-frequency Bloom filters.
 
-A pair of words with count c enters the filter once for each level up to its quantised logarithm. To read
+A pair of words with count c enters a filter once for each level up to its quantised logarithm. To read
 a count, a worker probes level 1, 2, 3, ... until a probe misses (Talbot and Osborne, "Randomised
-Language Modelling for Statistical Machine Translation", 2007). The filter is broadcast. It holds the pairs that make up
-at least ``share`` of the training tokens, so at most 1 / ``share`` pairs whatever the corpus.
+Language Modelling for Statistical Machine Translation", 2007).
 
-Single words are counted exactly and are not broadcast. Texts are dealt into chunks; a chunk asks for
-the counts of the words it has and gets them back by a join. A very common word is one row per chunk.
+The model holds every word and every pair of the training texts. It is cut into segments by hash, and the number
+of segments grows with the texts, so each stays small. Texts are dealt into chunks. A chunk sends a segment each
+word and pair it has once, with their counts, and gets the counts in all training texts back by a join.
+A very common word or pair is thus one entry per chunk.
 """
 
 from __future__ import annotations
@@ -20,18 +21,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.llm import text
-from shelfwatch.llm.tables import dealt, stored
+from shelfwatch.llm.tables import chunk_count, dealt, prepare
 
-SHARE = 2e-6
 LEVEL_BASE = 1.25
 PROBES = 4
 BITS_PER_ENTRY = 12
 DISCOUNT = 0.75
-PAIRS_AT_ONCE = 4_000_000
+# A first word seen n times has a weight of n against this weight of single words.
+PRIOR = 50.0
+# Bytes of a pair's hash that are sent. Two pairs of a segment rarely share them, far less often than the filter errs.
+PAIR_BYTES = 5
 # Stands for the end of a text; also what comes before its first word.
 END = np.uint64(0x5851F42D4C957F2D)
 _PAIR = np.uint64(0x2545F4914F6CDD1D)
-_ANY = np.uint64(0x14057B7EF767814F)
 
 
 def _pairs(before: np.ndarray, word: np.ndarray | np.uint64) -> np.ndarray:
@@ -40,17 +42,15 @@ def _pairs(before: np.ndarray, word: np.ndarray | np.uint64) -> np.ndarray:
 
 @dataclass
 class CountFilter:
-    """A Bloom filter of (key, level) entries; ``least`` is the count of level 1."""
+    """A Bloom filter of (key, level) entries; level 1 is a count of 1."""
 
     bits: np.ndarray
-    least: float
 
     @classmethod
     def build(cls, keys: np.ndarray, counts: np.ndarray) -> CountFilter:
-        least = float(counts.min()) if len(counts) else 1.0
-        levels = 1 + np.floor(np.log(counts / least) / np.log(LEVEL_BASE) + 1e-9).astype(np.int64)
+        levels = 1 + np.floor(np.log(counts) / np.log(LEVEL_BASE) + 1e-9).astype(np.int64)
         size = 1 << max(10, int(levels.sum() * BITS_PER_ENTRY).bit_length())
-        out = cls(np.zeros(size // 8, dtype=np.uint8), least)
+        out = cls(np.zeros(size // 8, dtype=np.uint8))
         for level in range(1, int(levels.max(initial=0)) + 1):
             for at in out._places(keys[levels >= level], level):
                 np.bitwise_or.at(out.bits, at >> np.uint64(3), np.uint8(1) << (at & np.uint64(7)).astype(np.uint8))
@@ -62,9 +62,9 @@ class CountFilter:
         for i in range(PROBES):
             yield (one + np.uint64(i) * two) & np.uint64(len(self.bits) * 8 - 1)
 
-    def counts(self, keys: np.ndarray) -> np.ndarray:
-        """Approximate counts by probing level after level; 0 for keys that aren't there. Counts are rounded down."""
-        levels, left, level = np.zeros(len(keys), dtype=np.int64), np.arange(len(keys)), 1
+    def levels(self, keys: np.ndarray) -> np.ndarray:
+        """Quantised logarithms by probing level after level; 0 for keys that aren't there."""
+        levels, left, level = np.zeros(len(keys), dtype=np.uint8), np.arange(len(keys)), 1
         while len(left):
             there = np.ones(len(left), dtype=bool)
             for at in self._places(keys[left], level):
@@ -72,7 +72,15 @@ class CountFilter:
             left = left[there]
             levels[left] = level
             level += 1
-        return np.where(levels > 0, self.least * LEVEL_BASE ** (levels - 1), 0.0)
+        return levels
+
+    def counts(self, keys: np.ndarray) -> np.ndarray:
+        """Approximate counts, rounded down; 0 for keys that aren't there."""
+        return _COUNTS[self.levels(keys)]
+
+
+# The count that each level stands for.
+_COUNTS = np.append(0.0, LEVEL_BASE ** np.arange(255.0))
 
 
 def _tokens(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -88,102 +96,122 @@ def _before(tokens: np.ndarray, at: np.ndarray) -> np.ndarray:
     return before
 
 
-def score_texts(documents: DataFrame, trains: Column, id_column: str = "doc_id", text_column: str = "text", share: float = SHARE) -> DataFrame:
+def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The different keys in order, and the sum of each one's counts."""
+    key, which = np.unique(np.concatenate(keys), return_inverse=True)
+    return key, np.bincount(which, np.concatenate(counts), len(key)).astype(np.int64)
+
+
+def _distinct(table: pa.Table) -> tuple[tuple[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]:
+    """A chunk's different words and pairs by hash, each with its count in the chunk's training texts."""
+    words, pairs = [], []
+    for part in text.slices(table, "text"):
+        tokens, at = _tokens(part["text"])
+        learned = np.repeat(part["trains"].to_numpy(), np.diff(at))
+        words.append(_summed([tokens], [learned]))
+        pairs.append(_summed([_pairs(_before(tokens, at), tokens)], [learned]))
+    return _summed(*zip(*words)), _summed(*zip(*pairs))
+
+
+def _packed(numbers: np.ndarray) -> bytes:
+    """Counts in as few bytes each as the largest needs."""
+    return numbers.astype(np.min_scalar_type(int(numbers.max(initial=0)))).tobytes()
+
+
+def _unpacked(numbers: bytes, n: int) -> np.ndarray:
+    return np.frombuffer(numbers, dtype=f"u{len(numbers) // n}" if n else "u1").astype(np.int64)
+
+
+def _short(keys: np.ndarray) -> bytes:
+    return keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :PAIR_BYTES].tobytes()
+
+
+def _long(keys: bytes) -> np.ndarray:
+    out = np.zeros((len(keys) // PAIR_BYTES, 8), dtype=np.uint8)
+    out[:, :PAIR_BYTES] = np.frombuffer(keys, dtype=np.uint8).reshape(-1, PAIR_BYTES)
+    return out.view("<u8").ravel()
+
+
+def _learn(table: pa.Table) -> pa.Table:
+    """A segment of the model from what all chunks sent it: exact counts of words, and a filter of pair counts."""
+    def total(keys: list[np.ndarray], counts: str) -> tuple[np.ndarray, np.ndarray]:
+        key, count = _summed(keys, [_unpacked(c, len(k)) for k, c in zip(keys, table[counts].to_pylist())])
+        return key[count > 0], count[count > 0]
+
+    word, count = total([np.frombuffer(x, dtype=np.uint64) for x in table["words"].to_pylist()], "word_counts")
+    pairs = CountFilter.build(*total([_long(x) for x in table["pairs"].to_pylist()], "pair_counts"))
+    return pa.table({"segment": table["segment"][:1], "words": pa.array([word.tobytes()], pa.binary()), "counts": pa.array([_packed(count)], pa.binary()),
+                     "filter": pa.array([pairs.bits.tobytes()], pa.binary())})
+
+
+def _look_up(table: pa.Table, model: pa.Table) -> pa.Table:
+    """A segment's answers to all chunks, in the order of what they sent."""
+    word = np.frombuffer(model["words"][0].as_py(), dtype=np.uint64)
+    count = _unpacked(model["counts"][0].as_py(), len(word))
+    pairs = CountFilter(np.frombuffer(model["filter"][0].as_py(), dtype=np.uint8))
+    total, word, known = int(count.sum()), np.append(word, np.uint64(2**64 - 1)), np.append(count, 0)
+    out = []
+    for asked, together in zip(table["words"].to_pylist(), table["pairs"].to_pylist()):
+        asked = np.frombuffer(asked, dtype=np.uint64)
+        at = np.searchsorted(word, asked)
+        out.append((len(asked), _packed(np.where(word[at] == asked, known[at], 0)), pairs.levels(_long(together)).tobytes()))
+    n, counts, levels = zip(*out)
+    return pa.table({"chunk": table["chunk"], "segment": table["segment"], "n": pa.array(n, pa.int32()), "counts": pa.array(counts, pa.binary()), "levels": pa.array(levels, pa.binary()),
+                     "tokens": np.full(len(n), total), "vocabulary": np.full(len(n), len(count))})
+
+
+def _score(table: pa.Table, answers: pa.Table) -> pa.Table:
+    (word, _), (pair, _) = _distinct(table)
+    answers = answers.sort_by("segment")
+    count = np.concatenate([_unpacked(c, n) for c, n in zip(answers["counts"].to_pylist(), answers["n"].to_pylist())])
+    together = _COUNTS[np.frombuffer(b"".join(answers["levels"].to_pylist()), dtype=np.uint8)]
+    # Each segment has answered, so the sums are those of the whole model.
+    total, vocabulary = (int(np.sum(answers[c].to_numpy())) for c in ("tokens", "vocabulary"))
+    out = []
+    for part in text.slices(table, "text"):
+        tokens, at = _tokens(part["text"])
+        before, size = _before(tokens, at), np.diff(at)
+        c, n = count[np.searchsorted(word, tokens)], count[np.searchsorted(word, before)]
+        single = np.where(c > 0, c - DISCOUNT, DISCOUNT * vocabulary) / total if total else np.ones(len(c))
+        p = (together[np.searchsorted(pair, _pairs(before, tokens))] + PRIOR * single) / (n + PRIOR)
+        known, base, score = (np.add.reduceat(x, at[:-1]) for x in ((c > 0).astype(np.int64), np.log10(c + 0.5), np.log10(np.minimum(p, 1.0))))
+        out.append(pa.table({"id": part["id"], "trained": part["trains"], "n_tokens": size, "n_known": known, "train_tokens": np.full(len(size), total),
+                             "base_score": base - size * np.log10(total + 0.5 * (vocabulary + 1)), "score": score}))
+    return pa.concat_tables(out)
+
+
+def score_texts(documents: DataFrame, trains: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Learn from the rows where ``trains`` holds and score every row.
 
     Tokens are the words, A-Z in lower case, and one end. Per row: ``id_column``, ``trained``, ``n_tokens``, ``n_known`` (tokens that
     occur in training), ``train_tokens``, ``base_score`` (log10 probability with 0.5 added to each word's count, all unseen words being
-    one more word) and ``score``: log10 probability by the bigram model over the same words. That model discounts pair counts and
-    gives what is left to single words; single words are discounted in turn, in favour of the unseen.
+    one more word) and ``score``: log10 probability by the bigram model over the same words. That model mixes a pair's share of
+    its first word's count with the single word's probability, which weighs less the more often the first word was seen
+    (a Dirichlet prior). Single words are discounted in favour of the unseen.
 
     A null or empty text is the end alone. Repeated rows count each time. A null condition means that a row isn't learned from. With nothing to
     learn from, every token is unseen: the base score is 0 and so is the score. Other columns are not read.
     """
+    prepare(documents.sparkSession)
     kind = documents.schema[id_column].dataType.simpleString()
-    rows = dealt(documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.coalesce(trains, F.lit(False)).alias("trains")), "id", "text")
+    rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.coalesce(trains, F.lit(False)).alias("trains"))
+    segments = chunk_count(rows, "text")
+    rows = dealt(rows, "id", "text", segments)
+    # Segments are equal ranges of hashes.
+    bounds = np.array([i * 2**64 // segments for i in range(1, segments)], dtype=np.uint64)
 
     def ask(table: pa.Table) -> pa.Table:
-        chunk, found = table["chunk"][0].as_py(), []
-        for part in text.slices(table, "text"):
-            tokens, at = _tokens(part["text"])
-            learned = np.repeat(part["trains"].to_numpy(), np.diff(at))
-            word, which = np.unique(tokens, return_inverse=True)
-            found.append((word, np.bincount(which, learned, len(word))))
-        word, which = np.unique(np.concatenate([w for w, _ in found]), return_inverse=True)
-        count = np.bincount(which, np.concatenate([n for _, n in found]), len(word)).astype(np.int64)
-        return pa.table({"chunk": pa.array(np.full(len(word), chunk, dtype=np.int32)), "word": word.view(np.int64), "count": count})
-
-    asked = stored(rows.groupBy("chunk").applyInArrow(ask, "chunk int, word long, count long"), "words")
-    counts = stored(asked.groupBy("word").agg(F.sum("count").alias("count")).where("count > 0"), "word_counts")
-    total, vocabulary = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-
-    # A pair is at most as frequent as its words, so only pairs of frequent words are counted.
-    least = max(2.0, share * total)
-    frequent = np.sort(counts.where(F.col("count") >= least).select("word").toArrow()["word"].to_numpy().view(np.uint64))
-    sc = documents.sparkSession.sparkContext
-    frequent = sc.broadcast(frequent)
-
-    def number(tokens: np.ndarray) -> np.ndarray:
-        """A frequent word's place among the frequent words, -1 for others."""
-        known = frequent.value
-        place = np.minimum(np.searchsorted(known, tokens), len(known) - 1)
-        return np.where(known[place] == tokens, place, -1) if len(known) else np.full(len(tokens), -1)
-
-    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Counts of pairs in up to PAIRS_AT_ONCE tokens; a pair is one number made of its words' places."""
-        held, size = [], 0
-
-        def counted() -> pa.RecordBatch:
-            pairs, count = np.unique(np.concatenate([np.zeros(0, dtype=np.int64), *held]), return_counts=True)
-            return pa.record_batch({"pair": pairs, "count": count})
-
-        for batch in batches:
-            for part in text.slices(batch, "text"):
-                tokens, at = _tokens(part["text"])
-                before, word = number(_before(tokens, at)), number(tokens)
-                held.append((before << 32 | word)[(before >= 0) & (word >= 0)])
-                size += len(held[-1])
-                if size > PAIRS_AT_ONCE:
-                    yield counted()
-                    held, size = [], 0
-        yield counted()
-
-    learned = rows.where("trains").select("text")
-    pairs = learned.mapInArrow(pair, "pair long, count long").groupBy("pair").agg(F.sum("count").alias("count"))
-    pairs = pairs.where(F.col("count") >= least).toArrow()
-    places, count = pairs["pair"].to_numpy(), pairs["count"].to_numpy()
-    before = frequent.value[places >> 32]
-    key = _pairs(before, frequent.value[places & 0xFFFFFFFF])
-    # What pairs of a first word take of its count is an entry too, under a key of its own.
-    word, which = np.unique(before, return_inverse=True)
-    taken = np.bincount(which, count, len(word))
-    sent = sc.broadcast(CountFilter.build(np.concatenate([key, _pairs(word, _ANY)]), np.concatenate([count.astype(float), taken])))
-
-    def score(table: pa.Table, answers: pa.Table) -> pa.Table:
-        word = answers["word"].to_numpy().view(np.uint64)
-        order = np.argsort(word)
-        word, count = word[order], answers["count"].to_numpy()[order]
-        out = []
-        for part in text.slices(table, "text"):
-            tokens, at = _tokens(part["text"])
-            before, first = _before(tokens, at), at[:-1]
-            c = count[np.searchsorted(word, tokens)]
-            single = np.where(c > 0, c - DISCOUNT, DISCOUNT * vocabulary) / max(total, 1) if total else np.ones(len(c))
-            pair, which = np.unique(_pairs(before, tokens), return_inverse=True)
-            together = sent.value.counts(pair)[which]
-            context, which = np.unique(before, return_inverse=True)
-            n = count[np.searchsorted(word, context)] if END in word else np.zeros(len(context))
-            # Counts are rounded down, so what is taken is rounded up: probabilities never add up to more than 1.
-            taken = np.minimum(sent.value.counts(_pairs(context, _ANY)) * LEVEL_BASE, n)
-            n, taken = np.maximum(n, 1)[which], taken[which]
-            rest = np.where(taken > 0, np.maximum(1 - taken / n, DISCOUNT / n), 1.0)
-            p = np.maximum(together - DISCOUNT, 0) / n * (taken > 0) + rest * single
-            sums = [np.add.reduceat(x, first) if len(first) else x for x in ((c > 0).astype(np.int64), np.log10(c + 0.5), np.log10(np.minimum(p, 1.0)))]
-            out.append(pa.table({"id": part["id"], "trained": part["trains"], "n_tokens": np.diff(at), "n_known": sums[0], "log_counts": sums[1], "score": sums[2]}))
-        return pa.concat_tables(out)
-
-    answers = asked.select("chunk", "word").join(counts, "word", "left").select("chunk", "word", F.coalesce("count", F.lit(0)).alias("count"))
+        sent = {"chunk": pa.array([table["chunk"][0].as_py()] * segments, pa.int32()), "segment": pa.array(range(segments), pa.int32())}
+        for name, (keys, counts), form in zip(("word", "pair"), _distinct(table), (np.ndarray.tobytes, _short)):
+            cuts = np.searchsorted(keys, bounds)
+            sent[f"{name}s"] = pa.array([form(x) for x in np.split(keys, cuts)], pa.binary())
+            sent[f"{name}_counts"] = pa.array([_packed(x) for x in np.split(counts, cuts)], pa.binary())
+        return pa.table(sent)
+
+    asked = rows.groupBy("chunk").applyInArrow(ask, "chunk int, segment int, words binary, word_counts binary, pairs binary, pair_counts binary")
+    model = asked.groupBy("segment").applyInArrow(_learn, "segment int, words binary, counts binary, filter binary")
+    answers = asked.groupBy("segment").cogroup(model.groupBy("segment")).applyInArrow(
+        _look_up, "chunk int, segment int, n int, counts binary, levels binary, tokens long, vocabulary long")
     scored = rows.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
-        score, f"id {kind}, trained boolean, n_tokens long, n_known long, log_counts double, score double")
-    base = F.col("log_counts") - F.col("n_tokens") * float(np.log10(total + 0.5 * (vocabulary + 1)))
-    return scored.select(F.col("id").alias(id_column), "trained", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), base.alias("base_score"), "score")
+        _score, f"id {kind}, trained boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+    return scored.withColumnRenamed("id", id_column)

@@ -47,7 +47,13 @@ def remainder(column, divisor: int):
     return F.crc32(F.col(column).cast("string").cast("binary")) % F.lit(divisor)
 
 
-def dealt(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def chunk_count(documents: DataFrame, text_column: str = "text") -> int:
+    """How many chunks :func:`dealt` makes of these texts."""
+    size = documents.agg(F.sum(F.octet_length(text_column))).first()[0] or 0
+    return int(max(1, (size / 16e3) ** 0.5, size / 64e6))
+
+
+def dealt(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", chunks: int | None = None) -> DataFrame:
     """Add ``chunk``: a number for each range of ids, such that all rows of an id share a chunk and a
     smaller chunk has smaller ids (null ids come first).
 
@@ -55,8 +61,7 @@ def dealt(documents: DataFrame, id_column: str = "doc_id", text_column: str = "t
     sqrt(n / 16 KB) chunks, so the number of messages grows as the text does; chunks hold 64 MB at most
     on average.
     """
-    size = documents.agg(F.sum(F.octet_length(text_column))).first()[0] or 0
-    chunks = int(max(1, (size / 16e3) ** 0.5, size / 64e6))
+    chunks = chunks or chunk_count(documents, text_column)
     place = F.coalesce(F.col(id_column).cast("double"), F.lit(float("-inf")))
     if chunks == 1:
         return documents.withColumn("chunk", F.lit(0))

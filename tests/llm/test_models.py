@@ -115,6 +115,14 @@ def test_scores_of_texts(spark):
     assert set(score_texts(docs, F.lit(False)).toPandas().score) == {0.0}
 
 
+def test_a_pair_seen_once_counts_however_large_the_corpus(spark):
+    texts = [f"a{i} b{i}" for i in range(3000)] + ["a1 b1", "a1 b2"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = score_texts(docs, F.col("doc_id") < 3000).toPandas().set_index("doc_id")
+    assert got.base_score[3000] == pytest.approx(got.base_score[3001])
+    assert got.score[3000] > got.score[3001] + 0.5
+
+
 def test_viterbi_matches_plain_recursion():
     rng = np.random.default_rng(6)
     length = [0, 1, 7, 30, 12]
