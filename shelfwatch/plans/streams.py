@@ -171,9 +171,24 @@ def _latest_version(spark, folder: str, below: int | None = None):
 
 
 def admit_requests_stream(spark, data_dir, base=None):
+    """Decisions per micro-batch; each batch writes the stock levels that the next one starts from."""
     f = _folders(spark, "admit_requests_stream", base)
-    out = f["output"]
-    decided = P.admit_requests_stream(table_stream(spark, data_dir, "checkout_requests"),
-                                      read_table(spark, data_dir, "opening_stock"))
-    _run_batches(decided, lambda df, i: write_batch(df, out, i), f["checkpoint"])
+    out, versions = f["output"], os.path.join(f["root"], "levels")
+    opening = read_table(spark, data_dir, "opening_stock")
+    kind = "product_id STRING, opening BIGINT"
+
+    def admit(batch: DataFrame, batch_id: int) -> None:
+        last = _latest_version(spark, versions, below=batch_id)
+        if last is None:
+            levels, decided = spark.createDataFrame([], kind), spark.createDataFrame([], P.ADMIT_STREAM_SCHEMA)
+        else:
+            levels = spark.read.schema(kind).parquet(os.path.join(versions, f"v={last}"))
+            # A batch that is run again must not take its own earlier output for retries.
+            decided = spark.read.schema(f"{P.ADMIT_STREAM_SCHEMA}, batch BIGINT").parquet(out).filter(F.col("batch") < batch_id)
+        decisions, stock = P.admit_batch(batch, opening, levels, decided)
+        write_batch(decisions, out, batch_id)
+        written = spark.read.schema(P.ADMIT_STREAM_SCHEMA).parquet(os.path.join(out, f"batch={batch_id}"))
+        P.levels_after(written, stock, levels).write.mode("overwrite").parquet(os.path.join(versions, f"v={batch_id}"))
+
+    _run_batches(table_stream(spark, data_dir, "checkout_requests"), admit, f["checkpoint"])
     return read_batches(spark, out, P.ADMIT_STREAM_SCHEMA)

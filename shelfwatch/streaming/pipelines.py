@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from shelfwatch.functions.timeparse import iso_event_time
+from shelfwatch.operators.admission import admit_requests
 from shelfwatch.operators.alerts import TICK_SECONDS
 from shelfwatch.operators.ingest import TABLE_COLUMNS, accepted_rows, classify_messages, dead_letter_rows
 from shelfwatch.session import ship_package
@@ -173,52 +174,24 @@ ADMIT_STREAM_SCHEMA = (
 )
 
 
-def _admit_state(key, pdfs, state):
-    level = state.get[0] if state.exists else None
-    frames = []
-    for pdf in pdfs:
-        pdf = pdf.sort_values(["requested_at", "request_id"], kind="mergesort")
-        if level is None:
-            level = int(pdf["opening"].iloc[0])
-        status, qty, before, after = [], [], [], []
-        for q in pdf["requested_quantity"]:
-            before.append(level)
-            if pd.isna(q) or q < 1:
-                status.append("invalid")
-                qty.append(0)
-            elif q > level:
-                status.append("failed")
-                qty.append(0)
-            else:
-                status.append("completed")
-                qty.append(int(q))
-                level -= int(q)
-            after.append(level)
-        frames.append(pd.DataFrame({
-            "request_id": pdf["request_id"].values, "product_id": pdf["product_id"].values,
-            "requested_at": pdf["requested_at"].values,
-            "requested_quantity": pdf["requested_quantity"].astype("Int64").values,
-            "order_status": status, "quantity": qty, "stock_before": before, "stock_after": after,
-        }))
-    if level is not None:
-        state.update((level,))
-    yield from frames
-
-
-def admit_requests_stream(requests_stream: DataFrame, opening_stock: DataFrame) -> DataFrame:
-    """Admission with each product's stock carried in keyed state across micro-batches.
-
-    Within a micro-batch requests are taken in (requested_at, request_id) order; across batches in
-    arrival order. Retried requests are removed first; the ids of decided requests are kept for good,
-    so that a request gets its decision however late it arrives.
+def admit_batch(requests: DataFrame, opening_stock: DataFrame, levels: DataFrame, decided: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Decisions on one micro-batch, and the stock that each product starts from.
+
+    ``levels`` (product_id, opening) is what earlier batches left; products without a row there start from
+    ``opening_stock``. Within a micro-batch requests are taken in (requested_at, request_id) order; across batches in
+    arrival order. Requests whose id is in ``decided`` are retries and get no second decision, however late they arrive.
     """
-    ship_package(requests_stream.sparkSession)
-    opening = opening_stock.groupBy("product_id").agg(F.max("opening").alias("opening"))
-    unique = requests_stream.dropDuplicates(["request_id"])
-    staged = unique.join(opening, "product_id", "left").withColumn(
-        "opening", F.greatest(F.coalesce("opening", F.lit(0)), F.lit(0)))
-    return staged.groupBy("product_id").applyInPandasWithState(
-        _admit_state, ADMIT_STREAM_SCHEMA, "level LONG", "append", GroupStateTimeout.NoTimeout)
+    counted = opening_stock.groupBy("product_id").agg(F.max("opening").cast("bigint").alias("opening"))
+    stock = levels.unionByName(counted.join(levels, "product_id", "left_anti"))
+    return admit_requests(requests.join(decided.select("request_id"), "request_id", "left_anti"), stock), stock
+
+
+def levels_after(decisions: DataFrame, stock: DataFrame, levels: DataFrame) -> DataFrame:
+    """``levels`` after a micro-batch with these decisions, which started from ``stock``."""
+    used = decisions.filter(F.col("product_id").isNotNull()).groupBy("product_id").agg(F.sum("quantity").alias("used"))
+    left = F.greatest(F.coalesce("opening", F.lit(0)), F.lit(0)) - F.col("used")
+    changed = used.join(stock, "product_id", "left").select("product_id", left.cast("bigint").alias("opening"))
+    return changed.unionByName(levels.join(used, "product_id", "left_anti"))
 
 
 def distinct_beats(beats: DataFrame) -> DataFrame:

@@ -2,9 +2,11 @@
 
 import datetime as dt
 import os
+import random
 import tempfile
 from decimal import Decimal
 
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 
@@ -111,6 +113,32 @@ def test_dedup_orders_stream_rule(spark, data_root):
     assert got.count() == expected
 
 
+def test_admission_stream_keeps_order_over_frames_and_batches(spark):
+    """One busy product, shuffled within each batch, with retries in the next batch."""
+    rng = random.Random(4)
+    t = pd.Timestamp("2026-03-14", tz="UTC")
+    rows = [(f"r{i:03d}", "P", rng.choice([None, 0, 1, 2, 3, 9]), t + pd.Timedelta(minutes=i // 2)) for i in range(300)]
+    kinds = [pa.string(), pa.string(), pa.int64(), pa.timestamp("us", "UTC")]
+    names = ["request_id", "product_id", "requested_quantity", "requested_at"]
+    root, base = tempfile.mkdtemp(prefix="admit-"), tempfile.mkdtemp(prefix="admit-base-")
+    os.makedirs(os.path.join(root, "checkout_requests"))
+    pq.write_table(pa.table({"product_id": ["P"], "opening": [350], "counted_at": pa.array([t], kinds[3])}), os.path.join(root, "opening_stock.parquet"))
+    size = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "20")
+    try:
+        for i, part in enumerate([rows[:200], rows[150:]]):
+            part = rng.sample(part, len(part))
+            table = pa.table({n: pa.array(c, k) for n, c, k in zip(names, zip(*part), kinds)})
+            table = table.append_column("customer_id", pa.nulls(len(part), pa.string())).append_column("channel", pa.nulls(len(part), pa.string()))
+            pq.write_table(table, os.path.join(root, "checkout_requests", f"part-{i}.parquet"))
+            got = streams.admit_requests_stream(spark, root, base=base).collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
+    expected = oracles.admit(pd.DataFrame(rows, columns=names), pd.DataFrame({"product_id": ["P"], "opening": [350]}))
+    assert len(got) == 300
+    assert {r.request_id: (r.product_id, r.order_status, r.quantity, r.stock_before, r.stock_after) for r in got} == expected
+
+
 def test_watcher_sessions_equal_batch(spark, small_dir):
     from shelfwatch.operators.monitoring import watcher_session_rows
 
