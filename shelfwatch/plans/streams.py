@@ -125,10 +125,20 @@ def fast_movers_windows(spark, data_dir, base=None):
 
 
 def dedup_orders_stream(spark, data_dir, base=None):
+    """First arrival of each order within 24 hours of load time; each batch writes the orders that the next one compares with."""
     f = _folders(spark, "dedup_orders_stream", base)
-    out = f["output"]
-    passed = P.dedup_orders_stream(table_stream(spark, data_dir, "order_log"))
-    _run_batches(passed, lambda df, i: write_batch(df, out, i), f["checkpoint"])
+    out, versions = f["output"], os.path.join(f["root"], "recent")
+    place = ["file_modification_time", "file_path", "row_index"]
+
+    def dedup(batch: DataFrame, batch_id: int) -> None:
+        last = _latest_version(spark, versions, below=batch_id)
+        recent = spark.createDataFrame([], P.RECENT_SCHEMA) if last is None else spark.read.schema(P.RECENT_SCHEMA).parquet(os.path.join(versions, f"v={last}"))
+        write_batch(P.first_arrivals(batch, recent, place), out, batch_id)
+        passed = spark.read.schema(P.ORDER_STREAM_SCHEMA).parquet(os.path.join(out, f"batch={batch_id}"))
+        P.still_recent(recent, passed).write.mode("overwrite").parquet(os.path.join(versions, f"v={batch_id}"))
+
+    orders = table_stream(spark, data_dir, "order_log")
+    _run_batches(orders.select("*", *[f"_metadata.{c}" for c in place]), dedup, f["checkpoint"])
     return read_batches(spark, out, P.ORDER_STREAM_SCHEMA)
 
 

@@ -11,16 +11,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from shelfwatch.functions.timeparse import iso_event_time
 from shelfwatch.operators.admission import admit_requests
 from shelfwatch.operators.alerts import TICK_SECONDS
 from shelfwatch.operators.ingest import TABLE_COLUMNS, accepted_rows, classify_messages, dead_letter_rows
-from shelfwatch.session import ship_package
 from shelfwatch.sources.tables import ORDER_COLUMNS
 from shelfwatch.streaming.runner import write_batch
 
@@ -122,7 +119,7 @@ def rank_fast_movers(window_units: DataFrame, top: int = 10) -> DataFrame:
         F.col("rank") <= top).select("window_start", "window_end", "rank", "product_id", "units")
 
 
-# --- keyed state ------------------------------------------------------------------------------
+# --- state kept in tables ------------------------------------------------------------------------------
 
 ORDER_STREAM_SCHEMA = (
     "id STRING, order_id STRING, product_id STRING, product_name STRING, category STRING, "
@@ -132,40 +129,35 @@ ORDER_STREAM_SCHEMA = (
 DAY_US = 24 * 3600 * 1_000_000
 
 
-def _dedup_orders_state(key, pdfs, state):
-    """Pass an order's row unless a row passed within the last 24 hours of load time."""
-    if state.hasTimedOut:
-        state.remove()
-        return
-    last = state.get[0] if state.exists else None
-    kept = []
-    for pdf in pdfs:
-        pdf = pdf.sort_values(["loaded_at", "id"], kind="mergesort")
-        times = pdf["loaded_at"].astype("datetime64[us]").astype("int64").to_numpy()
-        picks = []
-        for i, t in enumerate(times):
-            if last is None or t - last >= DAY_US:
-                picks.append(i)
-                last = int(t)
-        if picks:
-            kept.append(pdf.iloc[picks][ORDER_COLUMNS])
-    if last is not None:
-        state.update((last,))
-        state.setTimeoutTimestamp(last // 1000 + DAY_US // 1000)
-    yield pd.concat(kept) if kept else pd.DataFrame({c: [] for c in ORDER_COLUMNS})
-
-
-def dedup_orders_stream(orders_stream: DataFrame) -> DataFrame:
-    """First arrival of each order within 24 hours of load time; bounded state per order id."""
-    ship_package(orders_stream.sparkSession)
-    keyed = orders_stream.filter(F.col("order_id").isNotNull())
-    passed = (
-        keyed.withWatermark("loaded_at", "0 seconds")
-        .groupBy("order_id")
-        .applyInPandasWithState(_dedup_orders_state, ORDER_STREAM_SCHEMA, "last_us LONG", "append",
-                                GroupStateTimeout.EventTimeTimeout)
-    )
-    return passed.unionByName(orders_stream.filter(F.col("order_id").isNull()).select(*ORDER_COLUMNS))
+RECENT_SCHEMA = "order_id STRING, passed_us BIGINT"
+
+
+def first_arrivals(orders: DataFrame, recent: DataFrame, place: list[str]) -> DataFrame:
+    """Rows of one micro-batch that pass: those without an order id, and each order's row unless another row of it
+    passed within 24 hours of load time, in this batch or among ``recent`` (order_id, passed_us).
+
+    Rows are taken in order of loaded_at, then of the columns ``place``.
+    """
+    row = F.struct(*ORDER_COLUMNS)
+    once = orders.filter(F.col("order_id").isNotNull()).groupBy("order_id", F.unix_micros("loaded_at").alias("us")).agg(
+        F.min_by(row, F.struct(*place)).alias("row"))
+    arrived = once.groupBy("order_id").agg(F.sort_array(F.collect_list("us")).alias("times"))
+    before = recent.groupBy("order_id").agg(F.collect_list("passed_us").alias("before"))
+    known = F.coalesce("before", F.array().cast("array<bigint>"))
+
+    def passes(passed, us):
+        return F.when(F.forall(passed, lambda p: F.abs(us - p) >= DAY_US), F.concat(passed, F.array(us))).otherwise(passed)
+
+    new = arrived.join(before, "order_id", "left").select("order_id", F.explode(F.array_except(F.aggregate("times", known, passes), known)).alias("us"))
+    passed = once.join(new, ["order_id", "us"]).select("row.*")
+    return passed.unionByName(orders.filter(F.col("order_id").isNull()).select(*ORDER_COLUMNS))
+
+
+def still_recent(recent: DataFrame, passed: DataFrame) -> DataFrame:
+    """``recent`` with the rows that have ``passed``, without those over 24 hours older than the latest."""
+    rows = recent.unionByName(passed.filter(F.col("order_id").isNotNull()).select("order_id", F.unix_micros("loaded_at").alias("passed_us")))
+    latest = rows.agg(F.max("passed_us")).first()[0] or 0
+    return rows.filter(F.col("passed_us") > latest - DAY_US)
 
 
 ADMIT_STREAM_SCHEMA = (

@@ -113,6 +113,24 @@ def test_dedup_orders_stream_rule(spark, data_root):
     assert got.count() == expected
 
 
+def test_dedup_orders_stream_with_ties_between_batches(spark):
+    """One file per batch; new orders share the load time of the batch before, or come a little late."""
+    t = dt.datetime(2026, 3, 14, 10, 0, tzinfo=dt.timezone.utc)
+    hour = dt.timedelta(hours=1)
+    files = [[("a", t, "1"), ("b", t + hour, "2"), ("b", t + hour, "1")],
+             [("c", t + hour, "3"), ("b", t + hour, "4"), ("d", t, "5"), ("a", t + 2 * hour, "6"), (None, t, "7")],
+             [("a", t + 24 * hour, "8"), ("b", t + 24 * hour, "9"), ("b", t + 25 * hour, "10")]]
+    root, base = tempfile.mkdtemp(prefix="dedup-ties-"), tempfile.mkdtemp(prefix="dedup-ties-base-")
+    os.makedirs(os.path.join(root, "order_log"))
+    for i, rows in enumerate(files):
+        table = _orders([(at, at, "completed", "n") for _, at, _ in rows])
+        for column, values in (("order_id", [r[0] for r in rows]), ("id", [r[2] for r in rows])):
+            table = table.set_column(table.column_names.index(column), column, pa.array(values, pa.string()))
+        pq.write_table(table, os.path.join(root, "order_log", f"part-{i}.parquet"))
+        got = streams.dedup_orders_stream(spark, root, base=base).collect()
+    assert sorted(int(r.id) for r in got) == [1, 2, 3, 5, 7, 8, 10]
+
+
 def test_admission_stream_keeps_order_over_frames_and_batches(spark):
     """One busy product, shuffled within each batch, with retries in the next batch."""
     rng = random.Random(4)
