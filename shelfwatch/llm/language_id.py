@@ -8,7 +8,9 @@ one language are the text's spans.
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -36,23 +38,33 @@ _NAMES = sorted(set(SCRIPTS.values()))
 _SCRIPT = np.array([_NAMES.index(s) for s in SCRIPTS.values()])
 FEATURES = 3 * BUCKETS + len(_NAMES)
 
-# Bytes that begin a letter: A-Z, a-z, and two to four byte characters from U+00C0.
-_LETTER = np.zeros(256, dtype=bool)
-_LETTER[[*range(65, 91), *range(97, 123), *range(0xC3, 0xF5)]] = True
+
+@lru_cache(maxsize=1)
+def _letters() -> np.ndarray:
+    """Whether each code point is a letter (Unicode category L)."""
+    return np.array([unicodedata.category(chr(c))[0] == "L" for c in range(0x110000)])
+
+
+def _code_points(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Code points of the characters that begin at these bytes; ``data`` has three more bytes after the last."""
+    b = [data[at + i].astype(np.int32) for i in range(4)]
+    tail = [x & 63 for x in b]
+    return np.select([b[0] < 0x80, b[0] < 0xE0, b[0] < 0xF0], [b[0], (b[0] & 31) << 6 | tail[1], (b[0] & 15) << 12 | tail[1] << 6 | tail[2]],
+                     (b[0] & 7) << 18 | tail[1] << 12 | tail[2] << 6 | tail[3])
 
 
 def features(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each word: numbers of its whole, beginning, ending and script features; whether it has a letter;
     and the texts' offsets in the words."""
     w = text.words(texts, lower=True)
-    letters = np.append(np.flatnonzero(_LETTER[w.data]), len(w.data))
+    padded = np.append(w.data, np.zeros(5, dtype=np.uint8))
+    letter = _letters()[:128][w.data & 127] & (w.data < 128)
+    wide = np.flatnonzero(w.data >= 0xC2)
+    letter[wide] = _letters()[_code_points(padded, wide)]
+    letters = np.append(np.flatnonzero(letter), len(w.data))
     at = letters[np.searchsorted(letters, w.start)]
     lettered = at < w.end
-    padded = np.append(w.data, np.zeros(5, dtype=np.uint8)).astype(np.int64)
-    b = [padded[at + i] for i in range(4)]
-    tail = [x & 63 for x in b]
-    code = np.select([b[0] < 0x80, b[0] < 0xE0, b[0] < 0xF0], [b[0], (b[0] & 31) << 6 | tail[1], (b[0] & 15) << 12 | tail[1] << 6 | tail[2]],
-                     (b[0] & 7) << 18 | tail[1] << 12 | tail[2] << 6 | tail[3])
+    code = _code_points(padded, at)
     script = _SCRIPT[np.maximum(np.searchsorted(_RANGES, code, side="right") - 1, 0)]
     prefix = w.byte_prefix()
     cuts = [(w.start, w.end), (w.start, np.minimum(w.start + 4, w.end)), (np.maximum(w.end - 4, w.start), w.end)]

@@ -152,6 +152,13 @@ def test_languages_and_spans(spark):
     assert [got[i].language for i in (100, 101, 102, 103)] == ["aa", "und", "und", "bb"]
 
 
+def test_only_letters_have_a_language(spark):
+    docs = spark.createDataFrame([(0, "lorem ipsum dolor", "aa"), (1, "привет мир", "bb")], "doc_id long, text string, lang string")
+    texts = ["12 — 34", "“ ”", "😀", "3 × 4", "१२ ٣", "ª", "µ", "º", "—é", "𐐀"]
+    got = identify(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), fit(docs, F.lit(True))).collect()
+    assert [r.language == "und" for r in sorted(got)] == [True] * 5 + [False] * 5
+
+
 @pytest.mark.parametrize("scores, label", [(quality_scores, "quality"), (toxicity_scores, "toxic")])
 def test_classifiers_on_held_out_texts(spark, scores, label):
     # Made-up texts: those of one class contain junk words.
