@@ -118,13 +118,13 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, id_column: str = "
 
     ``is_query`` is a condition on the columns of ``vectors``. The partition is learned from at most ``sample`` rows;
     all rows are indexed. Vectors that are null, empty or zero, hold null or non-finite components, or
-    differ in length from the longest take no part. Equal vectors are neighbours like any other. Rows that share an id are
+    differ from the most frequent length take no part. Equal vectors are neighbours like any other. Rows that share an id are
     never each other's neighbours, and repeated rows count once. Rows without an id take no part.
     """
     rows = vectors.select(F.col(id_column).alias("id"), F.col(vector_column).cast("array<double>").alias("v"), F.coalesce(is_query, F.lit(False)).alias("asks"))
     rows = rows.where(F.col("id").isNotNull() & usable(F.col("v"))).dropDuplicates(["id", "v"])
-    total, size = rows.agg(F.count("*"), F.max(F.size("v"))).first()
-    rows = rows.where(F.size("v") == (size or 0))
+    size, total = rows.groupBy(F.size("v").alias("size")).count().orderBy(F.desc("count"), F.desc("size")).first() or (0, 0)
+    rows = rows.where(F.size("v") == size)
     learn = rows.select("v").orderBy(F.xxhash64("id"), "id").limit(sample).toArrow()["v"]
     parts = int(min(MAX_PARTS, max(1, total // PART_ROWS), max(1, len(learn) // 32)))
     weights, probes = fit_index(_matrix(learn), parts, k, recall) if len(learn) else (np.zeros((1, 1)), 1)

@@ -70,7 +70,7 @@ def test_conversations_come_back_and_shared_turns_are_stored_once(spark):
 
 def test_neighbours_with_ties_and_unusable_vectors(spark):
     nan = float("nan")
-    rows = [(0, [1.0, 0.0]), (1, [2.0, 0.0]), (2, [1.0, 0.0]), (3, [1.0, 1.0]), (4, None), (5, [0.0, 0.0]), (6, [nan, 1.0]), (7, [None, 1.0]), (8, [-1.0, 0.0])]
+    rows = [(0, [1.0, 0.0]), (1, [2.0, 0.0]), (2, [1.0, 0.0]), (3, [1.0, 1.0]), (4, None), (5, [0.0, 0.0]), (6, [nan, 1.0]), (7, [None, 1.0]), (8, [-1.0, 0.0]), (9, [1.0, 0.0, 0.0])]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     got = nearest(table, F.col("vec_id").isin(0, 4), k=3).orderBy("rank").collect()
     assert [(r.query_id, r.vec_id) for r in got] == [(0, 1), (0, 2), (0, 3)]
