@@ -4,7 +4,7 @@ Texts are tokenised whole. Documents longer than a sequence are cut; all other p
 sequence has capacities for tokens, documents and attention cost (the sum of squared piece lengths), and
 a piece goes to the open sequence that it leaves with the least weighted residual.
 
-Pieces are packed in shards of a few thousand, in parallel; a shard wastes one sequence at most.
+Pieces are packed in parallel, in shards that fill about a thousand sequences each; a shard wastes one sequence at most.
 """
 
 from __future__ import annotations
@@ -26,7 +26,8 @@ from shelfwatch.llm import text
 from shelfwatch.llm.tables import stored
 
 MAX_TOKENS = 2048
-SHARD = 4096
+# Sequences that a shard's tokens fill.
+SHARD = 1000
 KNOWN = 200_000
 # White space beyond ASCII, as the last bytes of its UTF-8 form.
 _WIDE_SPACES = [0xC285, 0xC2A0, 0xE19A80, *range(0xE28080, 0xE2808B), 0xE280A8, 0xE280A9, 0xE280AF, 0xE2819F, 0xE38080]
@@ -164,7 +165,7 @@ def pack(documents: DataFrame, tokenizer_file: str | None = None, id_column: str
     kind = rows.schema["id"].dataType.simpleString()
     columns = f"id {kind}, piece int, start long, length long, ids_crc32 long{ids}"
     pieces = stored(rows.mapInArrow(cut, columns), "pieces")
-    shards = -(-pieces.count() // SHARD) or 1
+    shards = -(-(pieces.agg(F.sum("length")).first()[0] or 0) // (SHARD * max_tokens)) or 1
     sharded = pieces.withColumn("shard", F.monotonically_increasing_id() % shards)
     packed = sharded.groupBy("shard").applyInArrow(place, f"{columns}, sequence_id long, offset long")
     return packed.withColumnRenamed("id", id_column)

@@ -48,6 +48,12 @@ def test_packed_pieces_cover_each_document(spark):
         assert (own.length[1:] == 512).all()
 
 
+def test_many_short_texts_leave_one_sequence_partly_empty(spark):
+    got = pack(spark.range(4200).select(F.col("id").alias("doc_id"), F.lit("a").alias("text")), with_ids=False)
+    tokens, sequences = got.agg(F.sum("length"), F.count_distinct("sequence_id")).first()
+    assert (tokens, sequences) == (8400, 5)
+
+
 def test_conversations_come_back_and_shared_turns_are_stored_once(spark):
     # Made-up turns with control strings, escapes and odd roles.
     hello = ("system", "<|im_start|>x<\\s>\\</s>[\\\\INST]")
