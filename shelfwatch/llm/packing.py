@@ -13,7 +13,7 @@ import base64
 import os
 import zlib
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -33,6 +33,8 @@ KNOWN = 200_000
 _WIDE_SPACES = [0xC285, 0xC2A0, 0xE19A80, *range(0xE28080, 0xE2808B), 0xE280A8, 0xE280A9, 0xE280AF, 0xE2819F, 0xE38080]
 
 
+END_OF_TEXT = "<|endoftext|>"
+
 # How this vocabulary's texts are split before its merges apply.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -45,23 +47,52 @@ def read_ranks(path: str | None) -> bytes:
 
 @lru_cache(maxsize=2)
 def tokenizer(ranks: bytes) -> tiktoken.Encoding:
-    """Special tokens have no meaning here: their strings in a text are ordinary text."""
+    """Knows the vocabulary's special token, but reads it only where it is asked to."""
     merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("byte-level", pat_str=PATTERN, mergeable_ranks=merges, special_tokens={})
+    return tiktoken.Encoding("byte-level", pat_str=PATTERN, mergeable_ranks=merges, special_tokens={END_OF_TEXT: len(merges)})
 
 
-@lru_cache(maxsize=2)
-def _known(ranks: bytes) -> dict[int, bytes]:
+@lru_cache(maxsize=4)
+def _known(ranks: bytes, special: bool) -> dict[int, bytes]:
     return {}
 
 
-def encode(texts: pa.Array | pa.ChunkedArray, ranks: bytes, end_id: int = 0) -> tuple[np.ndarray, np.ndarray]:
-    """Token ids of all texts, each followed by ``end_id``, and the texts' offsets in them.
+def by_stretch(view: bytes, prefix: np.ndarray, begin: np.ndarray, stop: np.ndarray, known: dict[int, bytes],
+               encode_all: Callable[[list[str]], Iterable[list[int]]]) -> tuple[np.ndarray, np.ndarray]:
+    """Token ids of the stretches ``[begin, stop)`` of ``view``, one after the other, and how many each has.
+
+    Each different stretch is tokenised once; ``known`` keeps their ids for later calls. ``prefix`` holds the running hashes of ``view``.
+    """
+    key, first, which = np.unique(text.spans(prefix, begin, stop), return_index=True, return_inverse=True)
+    keys = key.tolist()
+    new = [i for i, k in enumerate(keys) if k not in known]
+    if len(known) + len(new) > KNOWN:
+        known.clear()
+        new = range(len(keys))
+    words = [view[a:b].decode() for a, b in zip(begin[first[new]].tolist(), stop[first[new]].tolist())]
+    for i, ids in zip(new, encode_all(words)):
+        known[keys[i]] = array("I", ids).tobytes()
+    found = [*map(known.__getitem__, keys)]
+    ids = np.frombuffer(b"".join(found), dtype=np.uint32)
+    size = np.fromiter(map(len, found), dtype=np.int64, count=len(found)) // 4
+    sizes = size[which]
+    total = np.cumsum(sizes)
+    return ids[np.repeat((np.cumsum(size) - size)[which] - (total - sizes), sizes) + np.arange(sizes.sum())], sizes
+
+
+def encode(texts: pa.Array | pa.ChunkedArray, ranks: bytes, end_id: int | None = 0, special: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Token ids of all texts, each followed by ``end_id`` if there is one, and the texts' offsets in them.
+
+    With ``special``, the string of the special token in a text stands for that token; otherwise it is ordinary text.
 
     A byte-level BPE tokenizer never joins a word to the white space after it. So texts are cut where
     white space begins, and each different stretch (white space and word) is tokenised once.
     """
-    known, ids_of = _known(ranks), tokenizer(ranks).encode_ordinary
+    own = tokenizer(ranks)
+
+    def ids_of(words: list[str]) -> Iterator[list[int]]:
+        return (own.encode(t, allowed_special="all") if special and END_OF_TEXT in t else own.encode_ordinary(t) for t in words)
+
     w = text.words(texts)
     data, end = w.data, w.end.astype(np.int64)
     padded = np.concatenate([np.zeros(2, dtype=np.uint32), data.astype(np.uint32)])
@@ -70,25 +101,11 @@ def encode(texts: pa.Array | pa.ChunkedArray, ranks: bytes, end_id: int = 0) ->
     cuts = end[~(np.isin(two, _WIDE_SPACES) | np.isin(three, _WIDE_SPACES))]
     begin = np.union1d(cuts[cuts < len(data)], w.offsets[:-1][w.offsets[:-1] < w.offsets[1:]])
     stop = np.append(begin[1:], len(data))[: len(begin)]
-    key, first, which = np.unique(text.spans(w.byte_prefix(), begin, stop), return_index=True, return_inverse=True)
-    keys, view = key.tolist(), data.tobytes()
-    new = [i for i, k in enumerate(keys) if k not in known]
-    if len(known) + len(new) > KNOWN:
-        known.clear()
-        new = range(len(keys))
-    for i, a, b in zip(new, begin[first[new]].tolist(), stop[first[new]].tolist()):
-        known[keys[i]] = array("I", ids_of(view[a:b].decode())).tobytes()
-    found = [*map(known.__getitem__, keys), np.array([end_id], dtype=np.uint32).tobytes()]
-    ids = np.frombuffer(b"".join(found), dtype=np.uint32)
-    size = np.fromiter(map(len, found), dtype=np.int64, count=len(found)) // 4
-    at = np.cumsum(size) - size
-    # The end id follows each text's last stretch.
-    after = np.searchsorted(begin, w.offsets[1:])
-    which = np.insert(which, after, len(keys))
-    sizes = size[which]
-    total = np.concatenate([[0], np.cumsum(sizes)])
-    out = ids[np.repeat(at[which] - total[:-1], sizes) + np.arange(total[-1])]
-    return out, np.concatenate([[0], total[after + np.arange(1, len(after) + 1)]])
+    ids, sizes = by_stretch(data.tobytes(), w.byte_prefix(), begin, stop, _known(ranks, special), ids_of)
+    at = np.concatenate([[0], np.cumsum(sizes)])[np.searchsorted(begin, w.offsets)]
+    if end_id is None:
+        return ids, at
+    return np.insert(ids, at[1:], end_id), at + np.arange(len(at))
 
 
 def best_fit(lengths: np.ndarray, capacity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -129,7 +146,7 @@ def pack(documents: DataFrame, tokenizer_file: str | None = None, id_column: str
     ``length``, ``ids_crc32`` (of its ids as little-endian unsigned 32-bit numbers), ``sequence_id`` and
     ``offset`` in that sequence, and with ``with_ids`` the ``ids`` themselves.
 
-    A document is its text's ids and id 0. Longer ones are cut into pieces of ``max_tokens``, of which the first may be
+    A document is its text's ids and id 0; "<|endoftext|>" in a text is the special token. Longer ones are cut into pieces of ``max_tokens``, of which the first may be
     shorter. A null or empty text is the single id 0. Repeated rows and rows with null ids are documents
     like any other. Without other limits a sequence may hold ``max_tokens`` documents and cost
     ``max_tokens`` squared. A piece that exceeds ``max_cost`` alone gets a sequence of its own.
@@ -140,7 +157,7 @@ def pack(documents: DataFrame, tokenizer_file: str | None = None, id_column: str
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text.slices(batch, "text"):
-                ids, at = encode(part["text"], ranks.value)
+                ids, at = encode(part["text"], ranks.value, special=True)
                 size = np.diff(at)
                 count = -(-size // max_tokens)
                 piece = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwatch.llm.alignment import align_tokenizers
 from shelfwatch.llm.chat_tree import format_conversations, read_conversations
 from shelfwatch.llm.decontamination import contained_items
 from shelfwatch.llm.language_id import fit, identify
@@ -93,3 +94,8 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = remainder("doc_id", 4) == 2
     scored = toxicity_scores(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"), ~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def aligned_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in each document."""
+    return align_tokenizers(read(spark, data_dir, "documents")).documents

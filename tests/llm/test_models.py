@@ -20,10 +20,12 @@ from shelfwatch.llm.toxicity import toxicity_scores
 ODD = ["", None, "  a  b\n\n c ", "　 x", "x   \n\ty <|endoftext|>'s don't 12 3", "\x85 \x85 a", " ", "   a", "é ", "\x1c \x1d a", "日本 語"]
 
 
-def test_token_ids_are_those_of_the_tokenizers_library():
+@pytest.mark.parametrize("special", [True, False])
+def test_token_ids_are_those_of_the_tokenizers_library(special):
     plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    plain.encode_special_tokens = True
-    ids, at = encode(pa.array(ODD), read_ranks(None))
+    if not special:
+        plain.encode_special_tokens = True
+    ids, at = encode(pa.array(ODD), read_ranks(None), special=special)
     for i, text in enumerate(ODD):
         assert ids[at[i] : at[i + 1]].tolist() == [*plain.encode(text or "", add_special_tokens=False).ids, 0]
 
@@ -41,7 +43,7 @@ def test_best_fit_respects_every_capacity():
 def test_packed_pieces_cover_each_document(spark):
     texts = [*ODD, "word " * 5000]
     got = pack(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), max_tokens=512).toPandas()
-    ids, at = encode(pa.array(texts), read_ranks(None))
+    ids, at = encode(pa.array(texts), read_ranks(None), special=True)
     for i in range(len(texts)):
         own = got[got.doc_id == i].sort_values("piece")
         assert np.concatenate(own.ids.tolist()).tolist() == ids[at[i] : at[i + 1]].tolist()
