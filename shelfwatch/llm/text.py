@@ -62,6 +62,11 @@ def spans(prefix: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     return mix((prefix[end] - prefix[start]) * powers(len(prefix))[1][start])
 
 
+def byte_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hashes of the stretches ``[start, end)`` of bytes."""
+    return spans(rolling(_BYTE_VALUES[data]), start, end)
+
+
 @dataclass
 class Words:
     """``data``: all bytes; word w is ``data[start[w]:end[w]]``; text d has words ``first[d]`` to ``first[d + 1]``."""
