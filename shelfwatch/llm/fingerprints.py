@@ -49,18 +49,24 @@ def fingerprint_texts(texts: pa.Array | pa.ChunkedArray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.searchsorted(of[new], np.arange(len(size) + 1)).astype(np.int32), hashes[new])
 
 
-def with_fingerprint(documents: DataFrame, text_column: str = "text", name: str = "fingerprint") -> DataFrame:
-    """Add ``name``, the fingerprint of ``text_column``, as an array of numbers, replacing a column of that name."""
+def with_fingerprints(documents: DataFrame, keep: list[str] | None = None, **texts: str | Column) -> DataFrame:
+    """The columns ``keep`` (all, if not given) and the fingerprint of each of ``texts``, as an array of numbers under its name.
+
+    A fingerprint replaces a column of the same name.
+    """
     prepare(documents.sparkSession)
-    rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns if c != name]).alias("row"), F.col(text_column).alias("text"))
+    kept = [F.col(f"`{c}`") for c in keep or documents.columns if c not in texts]
+    rows = documents.select(F.struct(*kept).alias("row"), *[(F.col(c) if isinstance(c, str) else c).alias(f"text{i}") for i, c in enumerate(texts.values())])
+    names = rows.columns[1:]
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text.slices(batch, "text"):
-                yield from pa.table({"row": part["row"], "own": fingerprint_texts(part["text"])}).to_batches()
+            if batch.num_rows:
+                found = [pa.chunked_array([fingerprint_texts(part[n]) for part in text.slices(batch, n)]) for n in names]
+                yield from pa.table([pa.chunked_array([batch["row"]]), *found], ["row", *names]).to_batches()
 
-    found = rows.mapInArrow(add, f"row {rows.schema['row'].dataType.simpleString()}, own array<bigint>")
-    return found.select("row.*", F.col("own").alias(name))
+    found = rows.mapInArrow(add, f"row {rows.schema['row'].dataType.simpleString()}, " + ", ".join(f"{n} array<bigint>" for n in names))
+    return found.select("row.*", *[F.col(n).alias(own) for n, own in zip(names, texts)])
 
 
 def likeness(a: str, b: str) -> Column:

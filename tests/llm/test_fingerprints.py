@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from shelfwatch.llm.fingerprints import KEPT, SHINGLE, likeness, merged, with_fingerprint, written
+from shelfwatch.llm.fingerprints import KEPT, SHINGLE, likeness, merged, with_fingerprints, written
 
 SCHEMA = "doc_id long, text string, own int, row string, fingerprint string"
 
@@ -22,7 +22,7 @@ def texts():
 @pytest.fixture(scope="module")
 def prints(spark, texts):
     rows = spark.createDataFrame([(i, t, 1, "x", "old") for i, t in texts.items()], SCHEMA)
-    return with_fingerprint(rows).select("doc_id", "own", "row", "fingerprint").persist()
+    return with_fingerprints(rows, fingerprint="text").select("doc_id", "own", "row", "fingerprint").persist()
 
 
 def shingles(text):
