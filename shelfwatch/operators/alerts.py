@@ -175,6 +175,40 @@ def alert_backfill(orders: DataFrame, dead_letters: DataFrame, start=None, end=N
     return failed_events.unionByName(stockout)
 
 
+def failure_checks(dead_letters: DataFrame, first: dt.datetime, last: dt.datetime) -> DataFrame:
+    """The dead-letter checks at the ticks from ``first`` to ``last``: rows written (``publish_time``) in the five minutes before each."""
+    due = dead_letters.select(tick_of(F.col("publish_time")).alias("as_of")).where(F.col("as_of").between(_ts(first), _ts(last)))
+    return due.groupBy("as_of").agg(F.count(F.lit(1)).alias("count")).select("as_of", F.lit("failed_events").alias("kind"), "count", F.col("count").alias("events"))
+
+
+def stockout_checks(orders: DataFrame, first: dt.datetime, last: dt.datetime) -> DataFrame:
+    """The stockout checks at the ticks from ``first`` to ``last``, each over what had been written before it.
+
+    A failed order counts from the first tick after its ``publish_time`` to the last one within five minutes of its event time, which may be
+    far in the future. So every order is a stretch of ticks. Stretches are added up by their ends; for the number of products, each
+    only counts where no earlier stretch of the same product reaches. No order is copied to its ticks.
+    """
+    ends = orders.where(F.col("order_status") == "failed").select(
+        "product_name", "category", F.greatest(tick_of(F.col("publish_time")), _ts(first)).alias("begin"), F.least(tick_of(F.col("event_time")), _ts(last)).alias("end"))
+    stretches = ends.where("begin <= end").groupBy("product_name", "category", "begin", "end").agg(F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy("product_name", "category").orderBy("begin", "end").rowsBetween(Window.unboundedPreceding, -1)
+    tick = F.expr(f"INTERVAL {TICK_SECONDS} SECONDS")
+    new = F.greatest("begin", F.max("end").over(earlier) + tick)
+    none = F.lit(0).cast("bigint")
+
+    def change(at, groups, events):
+        return F.struct(at.alias("at"), F.lit(groups).cast("bigint").alias("groups"), events.alias("events"))
+
+    stretches = stretches.withColumn("new", new).select(F.inline(F.concat(
+        F.array(change(F.col("begin"), 0, F.col("n")), change(F.col("end") + tick, 0, -F.col("n"))),
+        F.when(F.col("new") <= F.col("end"), F.array(change(F.col("new"), 1, none), change(F.col("end") + tick, -1, none))).otherwise(F.array()))))
+    # At most one row per tick from here on.
+    so_far = Window.orderBy("at")
+    totals = stretches.groupBy("at").agg(F.sum("groups").alias("groups"), F.sum("events").alias("events")).select(
+        "at", F.sum("groups").over(so_far).alias("count"), F.sum("events").over(so_far).alias("events"), F.lead("at").over(so_far).alias("next"))
+    return totals.where("count > 0").select(F.explode(F.sequence("at", F.col("next") - tick, tick)).alias("as_of"), F.lit("stockout").alias("kind"), "count", "events")
+
+
 def missed_stockout_signals(orders: DataFrame, lookback: dt.timedelta = DEFAULT_LOOKBACK) -> DataFrame:
     """Failed orders loaded too late for any scheduled check to count them."""
     delay_us = F.unix_micros("loaded_at") - F.unix_micros("event_time")

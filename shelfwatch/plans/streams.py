@@ -3,21 +3,23 @@
 Each job runs its Structured Streaming query over the table folders under ``data_dir`` until it
 has caught up (``availableNow``), in a fresh folder under the session's checkpoint directory
 (or ``base``), and returns the resulting table. Running the same job again with the same ``base``
-resumes from its checkpoint and adds only what is new. Windowed jobs store partial counts per
-micro-batch and return their sums.
+resumes from its checkpoint and adds only what is new.
 """
 
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwatch.functions.timeparse import iso_event_time
 from shelfwatch.operators.monitoring import watcher_session_rows
 from shelfwatch.session import ensure_conf
 from shelfwatch.sources.tables import read_table
 from shelfwatch.streaming import pipelines as P
+from shelfwatch.streaming.closing import ClosingWindows
 from shelfwatch.streaming.runner import (
     child_names,
     job_folders,
@@ -25,6 +27,7 @@ from shelfwatch.streaming.runner import (
     table_stream,
     write_batch,
 )
+from shelfwatch.streaming.state import StateTable
 
 _ORDERS_OUT = (
     "message_id STRING, id STRING, order_id STRING, product_id STRING, product_name STRING, "
@@ -95,27 +98,57 @@ def _partials(spark, data_dir, table, f, name, count, schema):
     return read_batches(spark, out, schema)
 
 
-def stockout_windows(spark, data_dir, base=None):
-    f = _folders(spark, "stockout_windows", base)
-    counts = _partials(spark, data_dir, "order_log", f, "stockouts", P.stockout_window_counts, _STOCKOUT_SCHEMA)
-    return P.merge_counts(counts, "failed_orders")
+_FAILURE_SCHEMA = "window_start TIMESTAMP, window_end TIMESTAMP, failed_events BIGINT, parse_failures BIGINT"
 
 
-_FAILURE_SCHEMA = "window_start TIMESTAMP, window_end TIMESTAMP, failed_events BIGINT, parse_failures BIGINT"
+def _stockouts(spark, f):
+    """A window closes once orders have been seen that were loaded the lateness limit, and the tables' disorder, after its end."""
+    return ClosingWindows(spark, os.path.join(f["root"], "stockouts"), _STOCKOUT_SCHEMA, P.stockout_window_counts,
+                          lambda counts: P.merge_counts(counts, "failed_orders"), F.col("loaded_at"), P.WAIT_US)
+
+
+def stockout_windows(spark, data_dir, base=None):
+    """Failed orders per window. Closed windows are in the table ``stockouts/closed``; the result also has those still open, as they stand."""
+    f = _folders(spark, "stockout_windows", base)
+    windows = _stockouts(spark, f)
+    _run_batches(table_stream(spark, data_dir, "order_log"), windows.step, os.path.join(f["checkpoint"], "stockouts"))
+    return windows.closed().unionByName(windows.as_they_stand())
 
 
 def failure_windows(spark, data_dir, base=None):
+    """Dead letters per window. A dead letter counts however late it comes, so no window closes: the state is the result, one row per window."""
     f = _folders(spark, "failure_windows", base)
-    counts = _partials(spark, data_dir, "dead_letters", f, "failures", P.failure_window_counts, _FAILURE_SCHEMA)
-    return P.merge_counts(counts, "failed_events", "parse_failures")
+    totals = StateTable(spark, f["output"], _FAILURE_SCHEMA)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        counts = totals.read(below=batch_id).unionByName(P.failure_window_counts(batch))
+        totals.write(P.merge_counts(counts, "failed_events", "parse_failures"), batch_id)
+
+    _run_batches(table_stream(spark, data_dir, "dead_letters"), add, f["checkpoint"])
+    return totals.read()
+
+
+_ALERT_SCHEMA = "as_of TIMESTAMP, kind STRING, count BIGINT, events BIGINT"
 
 
 def alert_stream(spark, data_dir, base=None):
-    """Alert rows per five-minute window, from both tables read as streams."""
+    """Alerts per five-minute window, from both tables read as streams.
+
+    When a window closes, its alerts are appended to the table ``alerts``. The result also has those of windows still open, as they stand.
+    """
     f = _folders(spark, "alert_stream", base)
-    stockouts = _partials(spark, data_dir, "order_log", f, "stockouts", P.stockout_window_counts, _STOCKOUT_SCHEMA)
-    failures = _partials(spark, data_dir, "dead_letters", f, "failures", P.failure_window_counts, _FAILURE_SCHEMA)
-    return P.alerts_from_windows(P.merge_counts(stockouts, "failed_orders"), P.merge_counts(failures, "failed_events", "parse_failures"))
+    failures = ClosingWindows(spark, os.path.join(f["root"], "failures"), _FAILURE_SCHEMA, P.failure_window_counts,
+                              lambda counts: P.merge_counts(counts, "failed_events", "parse_failures"), iso_event_time("timestamp"), P.WAIT_US)
+    out = []
+    for kind, table, windows, alerts in (("stockout", "order_log", _stockouts(spark, f), P.stockout_alerts), ("failed_events", "dead_letters", failures, P.failure_alerts)):
+        path = os.path.join(f["output"], "alerts", f"of={kind}")
+
+        def step(batch: DataFrame, batch_id: int, windows=windows, alerts=alerts, path=path) -> None:
+            write_batch(alerts(windows.step(batch, batch_id)), path, batch_id)
+
+        _run_batches(table_stream(spark, data_dir, table), step, os.path.join(f["checkpoint"], kind))
+        out += [read_batches(spark, path, _ALERT_SCHEMA), alerts(windows.as_they_stand())]
+    return reduce(DataFrame.unionByName, out)
 
 
 def fast_movers_windows(spark, data_dir, base=None):

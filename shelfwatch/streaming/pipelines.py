@@ -1,10 +1,8 @@
 """Continuous versions of the operators, as Structured Streaming queries.
 
 Every query keeps its progress in a checkpoint and writes each micro-batch under its batch id, so a stop at
-any point followed by a restart neither loses nor duplicates rows. Windowed counts hold no state: each
-micro-batch writes its own partial counts, and reading the table adds them up. A row therefore counts
-whatever order rows arrive in and however far a producer's clock is off. Lateness is a rule about
-the row itself: how long after its event time it was loaded.
+any point followed by a restart neither loses nor duplicates rows. Lateness is a rule about
+the row itself: how long after its event time it was loaded. So a producer's clock that is off makes no other row late.
 """
 
 from __future__ import annotations
@@ -17,11 +15,14 @@ from pyspark.sql import functions as F
 from shelfwatch.functions.timeparse import iso_event_time
 from shelfwatch.operators.admission import admit_requests
 from shelfwatch.operators.alerts import TICK_SECONDS
-from shelfwatch.operators.ingest import TABLE_COLUMNS, accepted_rows, classify_messages, dead_letter_rows
+from shelfwatch.operators.ingest import TABLE_COLUMNS, classify_messages, dead_letter_rows, route
 from shelfwatch.sources.tables import ORDER_COLUMNS
 from shelfwatch.streaming.runner import write_batch
 
 LATE_LIMIT = dt.timedelta(minutes=10)
+# Files of parallel writers may be this much out of order.
+DISORDER = dt.timedelta(minutes=10)
+WAIT_US = int((LATE_LIMIT + DISORDER).total_seconds() * 1_000_000)
 WINDOW = f"{TICK_SECONDS} seconds"
 
 
@@ -37,29 +38,33 @@ def on_time(df: DataFrame, limit: dt.timedelta = LATE_LIMIT) -> DataFrame:
 def ingest_batch_writer(entity: str, table_path: str, dead_letter_path: str):
     """foreachBatch function: classify once, write accepted rows and dead letters of this batch.
 
-    Accepted rows are partitioned by event date; dead letters carry the processing time. Both are
-    written under the batch id, so a replayed batch replaces its own earlier output.
+    Accepted rows are partitioned by event date, dead letters by the date they were published; both keep their ``publish_time``. Dead
+    letters carry the processing time. Both are written under the batch id, so a replayed batch replaces its own earlier output.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         classified = classify_messages(batch.filter(F.col("feed") == entity), entity).persist()
         try:
-            rows = accepted_rows(classified, entity).withColumn("event_date", F.to_date("event_time"))
-            write_batch(rows, table_path, batch_id, ["event_date"])
-            letters = dead_letter_rows(classified).withColumn("entity", F.lit(entity)).withColumn(
-                "recorded_at", F.current_timestamp())
-            write_batch(letters, f"{dead_letter_path}/entity={entity}", batch_id)
+            rows = route(classified, F.col("stage").isNull(), ["message_id", "publish_time", *TABLE_COLUMNS[entity]])
+            write_batch(rows.withColumn("event_date", F.to_date("event_time")), table_path, batch_id, ["event_date"])
+            write_dead_letters(dead_letter_rows(classified), entity, dead_letter_path, batch_id)
         finally:
             classified.unpersist()
     return write
 
 
+def write_dead_letters(letters: DataFrame, entity: str, path: str, batch_id: int) -> None:
+    """Add one micro-batch's rejects to the dead-letter table that all feeds share."""
+    stamped = letters.withColumns({"entity": F.lit(entity), "recorded_at": F.current_timestamp(), "publish_date": F.to_date("publish_time")})
+    write_batch(stamped, f"{path}/entity={entity}", batch_id, ["publish_date"])
+
+
 def start_ingest(messages_stream: DataFrame, entity: str, table_path: str, dead_letter_path: str,
-                 checkpoint: str, available_now: bool = True, processing_time: str | None = None):
-    """Start the ingestion query of one feed."""
-    writer = (messages_stream.writeStream.foreachBatch(ingest_batch_writer(entity, table_path, dead_letter_path))
-              .option("checkpointLocation", checkpoint).queryName(f"ingest_{entity}"))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "30 seconds")
-    return writer.start()
+                 checkpoint: str, available_now: bool = True, processing_time: str | None = None, writer=None):
+    """Start the ingestion query of one feed; ``writer`` replaces the usual foreachBatch function."""
+    query = (messages_stream.writeStream.foreachBatch(writer or ingest_batch_writer(entity, table_path, dead_letter_path))
+             .option("checkpointLocation", checkpoint).queryName(f"ingest_{entity}"))
+    query = query.trigger(availableNow=True) if available_now else query.trigger(processingTime=processing_time or "30 seconds")
+    return query.start()
 
 
 # --- windowed checks --------------------------------------------------------------------------
@@ -101,13 +106,17 @@ def sliding_units(panes: DataFrame) -> DataFrame:
         F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "product_id", "units")
 
 
-def alerts_from_windows(stockouts: DataFrame, failures: DataFrame) -> DataFrame:
-    """Alert rows (as_of, kind, count, events) from merged window counts."""
-    stockout = stockouts.groupBy(F.col("window_end").alias("as_of")).agg(
+def stockout_alerts(windows: DataFrame) -> DataFrame:
+    """Alert rows (as_of, kind, count, events) from stockout windows: groups and failed orders."""
+    return windows.groupBy(F.col("window_end").alias("as_of")).agg(
         F.count(F.lit(1)).alias("count"), F.sum("failed_orders").cast("bigint").alias("events")
     ).select("as_of", F.lit("stockout").alias("kind"), "count", "events")
-    return stockout.unionByName(failures.select(F.col("window_end").alias("as_of"), F.lit("failed_events").alias("kind"),
-                                                F.col("failed_events").alias("count"), F.col("failed_events").alias("events")))
+
+
+def failure_alerts(windows: DataFrame) -> DataFrame:
+    """Alert rows from windows of dead letters."""
+    return windows.select(F.col("window_end").alias("as_of"), F.lit("failed_events").alias("kind"),
+                          F.col("failed_events").alias("count"), F.col("failed_events").alias("events"))
 
 
 def rank_fast_movers(window_units: DataFrame, top: int = 10) -> DataFrame:

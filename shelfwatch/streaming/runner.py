@@ -76,3 +76,16 @@ def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job wrote itself."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
+def finished_batches(spark: SparkSession, path: str, schema: str, upto: int) -> DataFrame:
+    """Rows of the micro-batches up to number ``upto``, with the columns that folders are named for; ``schema`` holds those too."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], f"{schema}, batch BIGINT")
+    return spark.read.schema(f"{schema}, batch BIGINT").parquet(path).where(f"batch <= {upto}")

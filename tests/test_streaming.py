@@ -164,3 +164,38 @@ def test_watcher_sessions_equal_batch(spark, small_dir):
     expected = watcher_session_rows(read_table(spark, small_dir, "listener_heartbeats"))
     cols = ["watcher", "session_start", "session_end", "beats"]
     assert _bag(got, cols) == _bag(expected, cols)
+
+
+def test_windows_close_once_and_leave_the_state(spark):
+    """One file per run. The first window closes with the third file; rows that come later still don't change it."""
+    t = dt.datetime(2026, 3, 14, 10, 1, tzinfo=dt.timezone.utc)
+    minute = dt.timedelta(minutes=1)
+    orders = [[(t, t, "failed", "a"), (t, t + minute, "failed", "a")],
+              [(t + minute, t + 11 * minute, "failed", "b"), (t + 2 * minute, t + 13 * minute, "failed", "late")],
+              [(t + 40 * minute, t + 41 * minute, "failed", "a")],
+              [(t, t + minute, "failed", "a"), (t - 60 * minute, t - 59 * minute, "failed", "a")],
+              [(t + 41 * minute, t + 42 * minute, "failed", "a")]]
+    letters = [[t], [t + minute], [t + 40 * minute], [t, t - 60 * minute], [t + 41 * minute]]
+    root = tempfile.mkdtemp(prefix="closing-")
+    jobs = [streams.stockout_windows, streams.alert_stream]
+    bases = [tempfile.mkdtemp(prefix="closing-base-") for _ in jobs]
+    for name in ("order_log", "dead_letters"):
+        os.makedirs(os.path.join(root, name))
+    closed, alerts = [], []
+    for i, (o, d) in enumerate(zip(orders, letters)):
+        pq.write_table(_orders(o), os.path.join(root, "order_log", f"part-{i}.parquet"))
+        pq.write_table(_letters(d), os.path.join(root, "dead_letters", f"part-{i}.parquet"))
+        got = [job(spark, root, base=base) for job, base in zip(jobs, bases)]
+        read = lambda base, path: spark.read.option("recursiveFileLookup", "true").parquet(os.path.join(base, path))
+        closed.append(_bag(read(bases[0], "stockouts/closed"), ["window_start", "product_name", "failed_orders"]))
+        alerts.append(_bag(read(bases[1], "output/alerts"), ["as_of", "kind", "count", "events"]))
+    start, before = dt.datetime(2026, 3, 14, 10, 0), dt.datetime(2026, 3, 14, 9, 0)
+    first, end = [(start, "a", 2), (start, "b", 1)], 5 * minute
+    later = sorted([*first, (before, "a", 1)], key=repr)
+    assert closed == [[], [], first, later, later]
+    assert alerts[2] == [(start + end, "failed_events", 2, 2), (start + end, "stockout", 2, 3)]
+    assert alerts[3] == alerts[4] == sorted([*alerts[2], (before + end, "failed_events", 1, 1), (before + end, "stockout", 1, 1)], key=repr)
+    assert _bag(read(bases[0], "stockouts/late"), ["window_start", "product_name", "failed_orders"]) == [(start, "a", 1)]
+    open_ = _bag(got[0], ["window_start", "product_name", "failed_orders"])
+    assert open_ == sorted([*closed[4], (start + 40 * minute, "a", 2)], key=repr)
+    assert (start + 45 * minute, "stockout", 1, 2) in _bag(got[1], ["as_of", "kind", "count", "events"])
