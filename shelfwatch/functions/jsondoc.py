@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions.timeparse import iso_event_time
 
-# Bare non-finite number tokens in a value position.
-_NON_FINITE = r"(^|[\[:,])([ \t\n\r]*)(?:-?Infinity|NaN)(?=[ \t\n\r]*(?:[\]},]|$))"
+# A non-finite number and what stands before it since the last one. Strings are passed over whole, so such a word inside a text stays.
+_NON_FINITE = r'''(?s)\G((?:[^"NI-]++|"(?:[^"\\]++|\\.)*+"|-(?!Infinity))*+)(?:-?Infinity|NaN)'''
 
 
 def _single_value(text: Column) -> Column:
@@ -45,14 +45,14 @@ def is_strict_utf8(value: Column) -> Column:
     return F.is_valid_utf8(payload_text(value))
 
 
-def strict_json(value: Column) -> Column:
+def strict_json(value: Column, non_finite: str = "[]") -> Column:
     """Parse payload bytes into a VARIANT; SQL NULL when the payload is not exactly one JSON value.
 
-    The result may be a variant null (the payload was the JSON literal ``null``).
+    The result may be a variant null (the payload was the JSON literal ``null``). Non-finite numbers are read as ``non_finite``.
     """
     text = payload_text(value)
     first = _single_value(text)
-    rewritten = F.regexp_replace(text, _NON_FINITE, "$1$2[]")
+    rewritten = F.regexp_replace(text, _NON_FINITE, f"$1{non_finite}")
     second = _single_value(rewritten)
     return F.when(is_strict_utf8(value), F.coalesce(first, second))
 

@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
+from pyspark.sql.window import Window
 
 from shelfwatch.functions.jsondoc import (
     FIELDS_BY_ENTITY,
@@ -78,6 +79,23 @@ def current_versions(events: DataFrame, entity: str) -> DataFrame:
     return last.select("doc_key", "v.*").withColumn("deleted", F.col("op") == "delete").drop("op")
 
 
+def order_history(messages: DataFrame) -> DataFrame:
+    """Every version of every order document with the time it was valid, from the change events of the orders feed.
+
+    An event that sets the document begins a version, and the next such event or a delete ends it; a deleted document can come back
+    with a further version. Times are the database's, in whole seconds. A document has one open version (without ``valid_to``) at most.
+    """
+    events = change_events(messages, "orders").filter((F.col("op") == "delete") | F.col("valid"))
+    order = Window.partitionBy("doc_key").orderBy("cs", "ci", "publish_time", "message_id")
+    sets = F.col("op") != "delete"
+    # Seconds after the year 9999 have no timestamp.
+    at = F.when(F.col("cs") < 253_402_300_800, F.timestamp_seconds(F.col("cs").cast("bigint")))
+    versions = events.withColumns({
+        "version": F.count(F.when(sets, 1)).over(order), "valid_from": at, "valid_to": F.lead(at).over(order)}).filter(sets)
+    return versions.select(F.col("doc_key").alias("document_id"), "version", F.col("op").alias("operation"), *TABLE_COLUMNS["orders"][1:-1],
+                           iso_event_time(F.col("timestamp")).alias("event_time"), "valid_from", "valid_to")
+
+
 def apply_changes(messages: DataFrame, entity: str) -> DataFrame:
     """Current state after all change events of one feed: one row per present document."""
     return present_documents(current_versions(change_events(messages, entity), entity), entity)

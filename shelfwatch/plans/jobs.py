@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.timeparse import iso_event_time
-from shelfwatch.operators import admission, alerts, changes, dedup, forecast, ingest, monitoring, quality, sales, stock
+from shelfwatch.operators import admission, alerts, changes, dedup, forecast, ingest, monitoring, quality, recovery, sales, stock
 from shelfwatch.session import ensure_conf
 from shelfwatch.sources.tables import Tables
 from shelfwatch.sources.warehouse import Warehouse
@@ -122,6 +122,14 @@ def apply_inventory_changes(spark, data_dir, warehouse=None):
     return _merge_changes(spark, data_dir, "inventory", warehouse)
 
 
+def order_history(spark, data_dir, warehouse=None, load="full"):
+    return Warehouse(spark, warehouse).append(changes.order_history(_tables(spark, data_dir).feed_messages), "order_history", load)
+
+
+def feed_field_profile(spark, data_dir):
+    return ingest.feed_field_profile(_tables(spark, data_dir).feed_messages)
+
+
 def encode_change_messages(spark, data_dir):
     return changes.encode_change_messages(_tables(spark, data_dir).order_log)
 
@@ -324,6 +332,16 @@ def restock_summary(spark, data_dir):
     return stock.restock_summary(_tables(spark, data_dir).stock_movements)
 
 
+def stockout_recovery(spark, data_dir, window=recovery.DAY):
+    t = _tables(spark, data_dir)
+    return recovery.stockout_recovery(t.order_log, t.catalogue, window)
+
+
+def stockout_detection_delay(spark, data_dir):
+    t = _tables(spark, data_dir)
+    return recovery.stockout_detection_delay(t.stock_movements, t.order_log)
+
+
 # --- admission --------------------------------------------------------------------------------
 
 def enrich_requests(spark, data_dir):
