@@ -3,8 +3,8 @@
 A text's fingerprint has 64 bits; texts whose fingerprints differ in ``radius`` bits or fewer are
 linked, and linked texts form components.
 
-With radius r, the 64 bits are cut into r + 1 bands. Two linked fingerprints agree in one band at
-least, so only fingerprints that share a band's value are compared. Equal fingerprints count once
+With radius r, the 64 bits are cut into r + 2 bands. Two linked fingerprints agree in two bands at
+least, so only fingerprints that share the values of two bands are compared. Equal fingerprints count once
 there, however many texts have them. A value that many different fingerprints share is cut into tiles,
 and each pair of tiles is a task's work of its own.
 """
@@ -12,7 +12,7 @@ and each pair of tiles is a task's work of its own.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import repeat
+from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.llm import text
 from shelfwatch.llm.components import connected, merge_labels
-from shelfwatch.llm.tables import stored
+from shelfwatch.llm.tables import prepare, stored
 
 SHINGLE = 4
 RADIUS = 4
@@ -134,6 +134,7 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     those of white space, have fingerprint zero and are linked like any other. Repeated rows get equal
     results. Null ids get a component but never name one, unless no row of it has an id. Other columns are not read.
     """
+    prepare(documents.sparkSession)
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -154,9 +155,11 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     hashes = stored(rows.mapInArrow(hashed, "id long, fp long"), "fingerprints")
     distinct = hashes.groupBy("fp").agg(F.min("id").alias("least"))
 
-    cuts = [round(i * 64 / (radius + 1)) for i in range(radius + 2)]
-    bands = [F.struct(F.lit(i).alias("band"), F.shiftrightunsigned("fp", a).bitwiseAND((1 << (b - a)) - 1 if b - a < 64 else -1).alias("value"))
-             for i, (a, b) in enumerate(zip(cuts, cuts[1:]))]
+    # Fingerprints that differ in at most ``radius`` of 64 bits agree in two of radius + 2 bands, whose bits together say much more than one band's.
+    cuts = [round(i * 64 / (radius + 2)) for i in range(radius + 3)]
+    masks = [((1 << b) - (1 << a)) for a, b in zip(cuts, cuts[1:])]
+    signed = [m - (1 << 64) if m >> 63 else m for m in (x | y for x, y in combinations(masks, 2))]
+    bands = [F.struct(F.lit(i).alias("band"), F.col("fp").bitwiseAND(F.lit(m).cast("long")).alias("value")) for i, m in enumerate(signed)]
     banded = distinct.select("fp", F.inline(F.array(*bands)))
     shared = banded.groupBy("band", "value").count().where("count > 1")
     tiles = F.ceil(F.col("count") / TILE).cast("int")
