@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.llm import text
-from shelfwatch.llm.tables import dealt
+from shelfwatch.llm.tables import chunk_count, dealt, prepare
 
 WINDOW = 20
 
@@ -60,11 +60,13 @@ def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text_column:
     twin. Rows with a null id count as one text before all others. Texts shorter than ``window`` words
     stay whole. An empty table gives an empty result.
     """
+    prepare(documents.sparkSession)
     kinds = {f.name: f.dataType for f in documents.schema}
-    rows = dealt(documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"),
-                                  *[F.col(c).alias(f"keep_{i}") for i, c in enumerate(keep)]), "id", "text")
-    chunks = documents.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    buckets = max(int(chunks), 16)
+    rows = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"), *[F.col(c).alias(f"keep_{i}") for i, c in enumerate(keep)])
+    chunks = chunk_count(rows)
+    rows = dealt(rows, "id", "text", chunks)
+    # With as many buckets of hashes as chunks of text, no bucket outgrows a task.
+    buckets = max(int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")), 16, chunks)
 
     def ask(table: pa.Table) -> pa.Table:
         chunk = table["chunk"][0].as_py()
