@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwatch.llm.tables import stored
+
 SHINGLE = 5
 THRESHOLD = 0.8
 PROBES = 12
@@ -64,10 +66,11 @@ def contained_items(documents: DataFrame, benchmark: DataFrame, id_column: str =
         every = F.concat(*[_shingles(F.col("words"), n) for n in [*short, shingle]])
         return rows.select("doc", F.explode(every).alias("shingle"))
 
-    candidates = exploded(texts).join(signatures, "shingle").select("doc", "item").distinct()
+    candidates = stored(exploded(texts).join(signatures, "shingle").select("doc", "item").distinct(), "candidates")
     again = texts.join(candidates.select("doc").distinct(), "doc", "left_semi")
-    verified = exploded(again).join(items.select("item", "item_shingles", F.explode("all").alias("shingle")), "shingle")
-    verified = verified.join(candidates, ["doc", "item"], "left_semi").distinct().groupBy("doc", "item", "item_shingles").agg(F.count("*").alias("shared"))
+    # Each candidate looks for its item's shingles in its own document.
+    wanted = candidates.join(items.select("item", "item_shingles", F.explode("all").alias("shingle")), "item")
+    verified = wanted.join(exploded(again), ["doc", "shingle"], "left_semi").groupBy("doc", "item", "item_shingles").agg(F.count("*").alias("shared"))
     return verified.where(F.col("shared") >= F.col("item_shingles") * threshold - 1e-9).select(
         F.col("doc.id").alias(id_column), F.col("item.id").alias(item_column), "shared", "item_shingles",
         (F.col("shared") / F.col("item_shingles")).alias("containment"))
