@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from shelfwatch.llm.packing import encode, read_ranks, tokenizer
-from shelfwatch.llm.tables import stored
+from shelfwatch.llm.tables import prepare, stored
 
 # Control strings of common chat templates; only the first character may be < or [.
 CONTROL = ["<|im_start|>", "<|im_end|>", "<|endoftext|>", "<s>", "</s>", "[INST]", "[/INST]"]
@@ -89,6 +89,7 @@ def format_conversations(turns: DataFrame, tokenizer_file: str | None = None, tr
     Turns are ordered by turn number, then role and text; repeated rows are turns of their own. Null roles
     and texts count as empty. Rows with a null id form one conversation. Other columns are not read.
     """
+    prepare(turns.sparkSession)
     ranks = turns.sparkSession.sparkContext.broadcast(read_ranks(tokenizer_file))
     kind = turns.schema[id_column].dataType.simpleString()
     said = F.struct("turn", *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("role", "text")])
@@ -154,6 +155,7 @@ def format_conversations(turns: DataFrame, tokenizer_file: str | None = None, tr
 def read_conversations(tree: ChatTree, tokenizer_file: str | None = None, id_column: str = "conv_id") -> DataFrame:
     """Read conversations back from a tree's tokens: the id, ``turns`` (array of role, text, whether the text is trained, and
     ``formatted_chars``), in order. Each node is decoded once."""
+    prepare(tree.nodes.sparkSession)
     ranks = tree.nodes.sparkSession.sparkContext.broadcast(read_ranks(tokenizer_file))
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

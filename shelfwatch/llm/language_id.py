@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.llm import text
+from shelfwatch.llm.tables import prepare
 
 BUCKETS = 1 << 15
 SWITCH_PENALTY = 12.0
@@ -79,7 +80,7 @@ class Model:
         self.languages = languages
         families = counts[:, : 3 * BUCKETS].reshape(len(languages), 3, BUCKETS)
         logs = np.log((families + SMOOTHING) / (families.sum(axis=2, keepdims=True) + SMOOTHING * BUCKETS))
-        self.logs = logs.reshape(len(languages), -1).T.astype(np.float32).copy()
+        self.logs = logs.reshape(len(languages), 3 * BUCKETS).T.astype(np.float32).copy()
         script = counts[:, 3 * BUCKETS :]
         uses = script >= SCRIPT_SHARE * np.maximum(script.sum(axis=1, keepdims=True), 1)
         self.allowed = (uses | ~uses.any(axis=0)).T  # a script that no language uses rules none out
@@ -121,6 +122,7 @@ def best_path(scores: np.ndarray, first: np.ndarray, penalty: float = SWITCH_PEN
 
 def fit(documents: DataFrame, trains: Column, text_column: str = "text", language_column: str = "lang") -> Model:
     """Count features by language over all rows where ``trains`` holds and the language is known."""
+    prepare(documents.sparkSession)
     rows = documents.where(trains & F.col(language_column).isNotNull()).select(F.col(language_column).alias("lang"), F.col(text_column).alias("text"))
     languages = sorted(r[0] for r in rows.select("lang").distinct().collect())
 
@@ -149,6 +151,7 @@ def identify(documents: DataFrame, model: Model, id_column: str = "doc_id", text
     Null and empty texts and those without a letter are ``und`` with score 0 and no spans, as are all texts if the model has no
     language. Ties go to the language first in order. Repeated rows get equal results. Other columns are not read.
     """
+    prepare(documents.sparkSession)
     kind = documents.schema[id_column].dataType.simpleString()
     sent = documents.sparkSession.sparkContext.broadcast(model)
     span = pa.struct([("from_word", pa.int64()), ("to_word", pa.int64()), ("language", pa.string())])

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from shelfwatch.llm.tables import stored
+from shelfwatch.llm.tables import prepare, stored
 
 SAMPLE = 8192
 PART_ROWS = 600
@@ -121,6 +121,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, id_column: str = "
     differ from the most frequent length take no part. Equal vectors are neighbours like any other. Rows that share an id are
     never each other's neighbours, and repeated rows count once. Rows without an id take no part.
     """
+    prepare(vectors.sparkSession)
     rows = vectors.select(F.col(id_column).alias("id"), F.col(vector_column).cast("array<double>").alias("v"), F.coalesce(is_query, F.lit(False)).alias("asks"))
     rows = rows.where(F.col("id").isNotNull() & usable(F.col("v"))).dropDuplicates(["id", "v"])
     size, total = rows.groupBy(F.size("v").alias("size")).count().orderBy(F.desc("count"), F.desc("size")).first() or (0, 0)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.llm import text
-from shelfwatch.llm.tables import labelled_sample
+from shelfwatch.llm.tables import labelled_sample, prepare
 
 FILTERS = 16
 WIDTH = 5
@@ -138,6 +138,7 @@ def quality_scores(documents: DataFrame, labels: DataFrame, trains: Column | Non
     not used; of repeated ids the smallest label counts. Null and empty texts get the score of an empty text. Without labelled texts every score is
     0.5. Repeated rows get equal scores. Other columns are not read.
     """
+    prepare(documents.sparkSession)
     texts, label, odds = labelled_sample(documents, labels, trains, id_column, text_column, label_column, sample)
     filters, out = train(texts, label) if len(label) else (np.zeros((WIDTH, 256, FILTERS), dtype=np.float32), np.zeros(3 * FILTERS + 1))
     out[-1] += np.log(odds)  # training weighs both classes alike

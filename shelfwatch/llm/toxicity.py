@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.llm import text
-from shelfwatch.llm.tables import labelled_sample
+from shelfwatch.llm.tables import labelled_sample, prepare
 
 SAMPLE = 8000
 VOTERS = 256
@@ -148,6 +148,7 @@ def toxicity_scores(documents: DataFrame, labels: DataFrame, trains: Column | No
     those without letters, get the score of a text without features. Without labelled texts of both classes every score is the
     share of toxic labels (a half if there are none). Repeated rows get equal scores. Other columns are not read.
     """
+    prepare(documents.sparkSession)
     texts, label, odds = labelled_sample(documents, labels, trains, id_column, text_column, label_column, sample)
     weights = fit(texts, label) if len(np.unique(label)) == 2 else np.zeros(FEATURES + 1)
     in_sample = (label.sum() + 0.5) / ((label == 0).sum() + 0.5) if weights.any() else 1.0

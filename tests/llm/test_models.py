@@ -180,3 +180,10 @@ def test_classifiers_on_held_out_texts(spark, scores, label):
     assert len(got) == 402 and got.between(0, 1).all()
     assert np.mean([(got[i] >= 0.5) == i % 2 for i in range(300, 400)]) >= 0.95
     assert set(scores(docs, labels.limit(0)).toPandas().score) == {0.5}
+
+
+def test_without_a_known_language_every_text_is_undetermined(spark):
+    texts = spark.createDataFrame([(1, "some words", None), (2, None, None)], "doc_id long, text string, lang string")
+    for rows in (texts, texts.limit(0)):
+        got = identify(rows, fit(rows, F.lit(True))).collect()
+        assert all((r.language, r.score, len(r.spans)) == ("und", 0.0, 0) for r in got) and len(got) == rows.count()
