@@ -43,6 +43,15 @@ def with_event_time(df: DataFrame, text_col: str = "timestamp", name: str = "eve
     return df.withColumn(name, iso_event_time(F.col(text_col)))
 
 
+def written_since(df: DataFrame, since: Column, text_col: str = "timestamp") -> DataFrame:
+    """Rows whose event-time text can't be before ``since``, told by its date alone.
+
+    The text begins with the local date, which is at most one day behind the date in UTC. Comparing the text itself
+    lets the Parquet reader skip the parts of a table that hold only older rows. Rows without an event time may stay.
+    """
+    return df.filter(F.col(text_col) >= F.date_format(since - F.expr("INTERVAL 1 DAY"), "yyyy-MM-dd"))
+
+
 def recent(df: DataFrame, as_of, lookback: dt.timedelta = DEFAULT_LOOKBACK, time_col: str = "event_time") -> DataFrame:
     """Rows at or after ``as_of - lookback`` (no upper bound)."""
     return df.filter(F.col(time_col) >= _cutoff(as_of, lookback))
@@ -52,7 +61,7 @@ def recent(df: DataFrame, as_of, lookback: dt.timedelta = DEFAULT_LOOKBACK, time
 
 def failed_event_count(dead_letters: DataFrame, as_of, lookback: dt.timedelta = DEFAULT_LOOKBACK) -> DataFrame:
     """Dead letters recorded in the lookback before ``as_of``; always exactly one row."""
-    rows = recent(with_event_time(dead_letters.select("timestamp")), as_of, lookback)
+    rows = recent(with_event_time(written_since(dead_letters.select("timestamp"), _cutoff(as_of, lookback))), as_of, lookback)
     return rows.agg(F.count(F.lit(1)).alias("count")).select(
         _ts(as_of).alias("as_of"),
         F.lit(int(lookback.total_seconds())).cast("bigint").alias("lookback_seconds"),
@@ -85,7 +94,7 @@ def stockout_products(orders: DataFrame, as_of, lookback: dt.timedelta = DEFAULT
         F.col("order_status") == "failed"
     )
     return (
-        recent(with_event_time(failed), as_of, lookback)
+        recent(with_event_time(written_since(failed, _cutoff(as_of, lookback))), as_of, lookback)
         .groupBy("product_name", "category")
         .agg(F.count(F.lit(1)).alias("failed_orders"))
     )

@@ -2,9 +2,8 @@
 
 At-least-once delivery repeats documents and the producers re-send later versions under the same
 business key. The clean views keep one row per key: the latest loaded, with deterministic tie
-breaks, plus the number of raw copies. They are hash aggregations (``max_by`` over a struct of the
-ordering columns), so each executor pre-aggregates its own rows before the shuffle and no key's
-rows are ever sorted or held together; keys are order or movement ids, which are never hot.
+breaks, plus the number of raw copies. Nearly every key is unique, so aggregating before the shuffle would sort
+all rows and remove few. Rows are therefore dealt out by key first and sorted once.
 """
 
 from __future__ import annotations
@@ -25,6 +24,7 @@ def _latest_version(df: DataFrame, key: str, columns: list[str]) -> DataFrame:
     row = F.struct(*[F.col(c) for c in columns])
     latest = (
         df.filter(F.col(key).isNotNull())
+        .repartition(key)
         .groupBy(key)
         .agg(F.max_by(row, order).alias("_row"), F.count(F.lit(1)).alias("copies"))
     )

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.timeparse import iso_event_time
-from shelfwatch.operators import admission, alerts, changes, dedup, forecast, ingest, monitoring, quality, recovery, sales, stock
+from shelfwatch.operators import admission, alerts, changes, dedup, early_warning, forecast, ingest, monitoring, quality, reach, recovery, sales, stock
 from shelfwatch.session import ensure_conf
 from shelfwatch.sources.tables import Tables
 from shelfwatch.sources.warehouse import Warehouse
@@ -408,3 +408,44 @@ def demand_forecast(spark, data_dir, cutoff=None, warehouse=None):
     """The fitted model is stored as the table demand_model."""
     t = _tables(spark, data_dir)
     return forecast.demand_forecast(t.order_log, cutoff, Warehouse(spark, warehouse).path("demand_model"))
+
+
+def demand_forecast_baseline(spark, data_dir, cutoff=None):
+    return forecast.demand_forecast_baseline(_tables(spark, data_dir).order_log, cutoff)
+
+
+def _product_hours(t: Tables, cutoff, training_hours=early_warning.TRAINING_HOURS):
+    """Rows of the early warning with the hour that separates training from scoring."""
+    last = early_warning.last_hour(t.order_log) or 0
+    cutoff = last - early_warning.TEST_HOURS if cutoff is None else early_warning.hour_number(cutoff)
+    return early_warning.product_hours(t.order_log, cutoff, last, training_hours), cutoff
+
+
+def stockout_classifier(spark, data_dir, cutoff=None, warehouse=None, load="full"):
+    """Scores from ``cutoff`` (by default 72 hours before the last hour) on. The hourly counts and the fitted model are stored."""
+    store = Warehouse(spark, warehouse)
+    hours, cutoff = _product_hours(_tables(spark, data_dir), cutoff)
+    hours = store.append(hours, "product_hours", load)
+    training = hours.where(F.col("hour") < cutoff)
+    if training.isEmpty():
+        return spark.createDataFrame([], "product_id STRING, hour TIMESTAMP, probability DOUBLE")
+    model = early_warning.fit_warning(training)
+    model.write().overwrite().save(store.path("stockout_model"))
+    return early_warning.warnings(model, hours.where(F.col("hour") >= cutoff))
+
+
+def stockout_classifier_labels(spark, data_dir, cutoff=None):
+    """What the scored hours turned out to be, and the score that the classifier has to beat."""
+    hours, cutoff = _product_hours(_tables(spark, data_dir), cutoff, training_hours=0)
+    return hours.select("product_id", F.timestamp_seconds(F.col("hour") * 3600).alias("hour"), "label", F.col("baseline").alias("baseline_score"))
+
+
+def demand_reach(spark, data_dir, warehouse=None):
+    """Each run summarises the days since the last stored one, and that day again, as it may have been incomplete."""
+    t, store = _tables(spark, data_dir), Warehouse(spark, warehouse)
+    requests = t.checkout_requests
+    if store.has("demand_days"):
+        last = spark.read.parquet(store.path("demand_days")).agg(F.max("day")).first()[0]
+        if last is not None:
+            requests = requests.where(F.col("requested_at") >= F.lit(last).cast("timestamp"))
+    return reach.trailing_reach(store.replace_partitions(reach.summarise_days(requests, t.catalogue), "demand_days", "day"))

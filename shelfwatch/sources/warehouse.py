@@ -28,6 +28,9 @@ class Warehouse:
     def path(self, table: str) -> str:
         return os.path.join(self.root, table)
 
+    def has(self, table: str) -> bool:
+        return path_exists(self.spark, self.path(table))
+
     def append(self, rows: DataFrame, table: str, load: str, partition_by: list[str] | None = None) -> DataFrame:
         """Write ``rows`` as load ``load`` of a table and return them as they were written."""
         write_batch(rows, self.path(table), load, partition_by)
