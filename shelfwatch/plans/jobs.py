@@ -284,7 +284,7 @@ def catalogue_drift(spark, data_dir):
 
 def current_stock(spark, data_dir, as_of=None):
     t = _tables(spark, data_dir)
-    return stock.current_stock(t.stock_movements, as_of or latest_movement_time(t))
+    return stock.current_stock(t.stock_movements, as_of)
 
 
 def low_stock_alert(spark, data_dir, as_of=None, threshold: int = 3, warehouse=None):

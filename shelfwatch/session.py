@@ -93,3 +93,16 @@ def work_dir(spark: SparkSession, job: str) -> str:
 
     path = os.path.join(checkpoint_root(spark), "shelfwatch", job, uuid.uuid4().hex)
     return path
+
+
+def file_system(spark: SparkSession, path: str):
+    """The file system of ``path``, and the path as it knows it."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on the cluster file system."""
+    fs, p = file_system(spark, path)
+    return bool(fs.exists(p))

@@ -10,6 +10,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfwatch.session import path_exists
+
 SCHEMAS = {
     "catalogue": "product_id STRING, product_name STRING, category STRING, price DECIMAL(12,2)",
     "opening_stock": "product_id STRING, opening BIGINT, counted_at TIMESTAMP",
@@ -43,17 +45,15 @@ MOVEMENT_COLUMNS = [
 ]
 
 
-def table_path(data_dir: str, name: str) -> str:
-    """Location of table ``name`` under ``data_dir`` (``name.parquet`` file or folder)."""
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Location of table ``name`` under ``data_dir``: ``name.parquet``, a file or folder, or else the folder ``name``."""
     candidate = os.path.join(data_dir, f"{name}.parquet")
-    if data_dir.startswith(("/", "file:")) and not os.path.exists(candidate.replace("file:", "")):
-        return os.path.join(data_dir, name)
-    return candidate
+    return candidate if path_exists(spark, candidate) else os.path.join(data_dir, name)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Batch read of a warehouse table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(spark, data_dir, name))
 
 
 def read_table_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None,

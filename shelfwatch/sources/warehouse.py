@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwatch.session import work_dir
-from shelfwatch.streaming.runner import path_exists, write_batch
+from shelfwatch.session import path_exists, work_dir
+from shelfwatch.streaming.runner import write_batch
 
 STATE_BUCKETS = 64
 

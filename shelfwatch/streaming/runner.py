@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfwatch.sources.tables import read_table_stream, table_path
-from shelfwatch.session import ensure_conf, work_dir
+from shelfwatch.session import ensure_conf, file_system, path_exists, work_dir
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str,
@@ -19,8 +19,8 @@ def table_stream(spark: SparkSession, data_dir: str, name: str,
     file's name alone.
     """
     ensure_conf(spark)
-    path = table_path(data_dir, name)
-    fs, p = _fs(spark, path)
+    path = table_path(spark, data_dir, name)
+    fs, p = file_system(spark, path)
     if fs.exists(p) and fs.getFileStatus(p).isFile():
         return read_table_stream(spark, data_dir, name, max_files_per_trigger, only=f"{name}.parquet")
     return read_table_stream(spark, path, name, max_files_per_trigger)
@@ -51,21 +51,9 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str]
     writer.parquet(os.path.join(path, f"batch={batch_id}"))
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on the cluster file system."""
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
-
-
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path`` (empty when it does not exist)."""
-    fs, p = _fs(spark, path)
+    fs, p = file_system(spark, path)
     if not fs.exists(p):
         return []
     return [s.getPath().getName() for s in fs.listStatus(p)]
@@ -80,7 +68,7 @@ def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def delete_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder that the calling job wrote itself."""
-    fs, p = _fs(spark, path)
+    fs, p = file_system(spark, path)
     fs.delete(p, True)
 
 
