@@ -28,7 +28,7 @@ from shelfwatch.llm.tables import prepare, stored
 MAX_TOKENS = 2048
 # Sequences that a shard's tokens fill.
 SHARD = 1000
-KNOWN = 200_000
+KNOWN = 400_000
 # White space beyond ASCII, as the last bytes of its UTF-8 form.
 _WIDE_SPACES = [0xC285, 0xC2A0, 0xE19A80, *range(0xE28080, 0xE2808B), 0xE280A8, 0xE280A9, 0xE280AF, 0xE2819F, 0xE38080]
 
