@@ -56,6 +56,25 @@ def test_admission_at_any_stock(spark, opening):
     assert {r.request_id: (r.product_id, r.order_status, r.quantity, r.stock_before, r.stock_after) for r in got} == oracles.admit(reqs, stocked)
 
 
+@pytest.mark.parametrize("top", [300, 500_000_000])
+def test_admission_with_orders_of_every_size(spark, top):
+    """Orders from one unit to more than the whole stock, for products that run out early, late and never."""
+    rng = random.Random(top)
+    start = dt.datetime(2026, 3, 1)
+    stocks = {"A": top, "B": 3 * top + 1, "C": 400 * top, "D": 5}
+    rows = [(f"r{i:04}", rng.choice("ABCDE"), int(top ** rng.uniform(-0.1, 1.05)), start + dt.timedelta(minutes=9 * (i // 3))) for i in range(900)]
+    got = admission.admit_requests(
+        spark.createDataFrame(rows, "request_id STRING, product_id STRING, requested_quantity BIGINT, requested_at TIMESTAMP"),
+        spark.createDataFrame(list(stocks.items()), "product_id STRING, opening BIGINT"), 3600)
+    small_tables = admission.admit_with_chunks(
+        spark.createDataFrame(rows, "request_id STRING, product_id STRING, requested_quantity BIGINT, requested_at TIMESTAMP"),
+        spark.createDataFrame(list(stocks.items()), "product_id STRING, opening BIGINT"), 3600, max_levels=4)
+    expected = oracles.admit(pd.DataFrame(rows, columns=["request_id", "product_id", "requested_quantity", "requested_at"]),
+                             pd.DataFrame(stocks.items(), columns=["product_id", "opening"]))
+    for decided in (got, small_tables):
+        assert {r.request_id: (r.product_id, r.order_status, r.quantity, r.stock_before, r.stock_after) for r in decided.collect()} == expected
+
+
 def test_request_ledger_chains(spark, small_dir):
     rows = admission.request_ledger(read_table(spark, small_dir, "checkout_requests"),
                                     read_table(spark, small_dir, "opening_stock"), 3600).toPandas()
