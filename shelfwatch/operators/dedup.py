@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from shelfwatch.sources.tables import MOVEMENT_COLUMNS, ORDER_COLUMNS
 
 
-def _latest_version(df: DataFrame, key: str, columns: list[str]) -> DataFrame:
-    """One row per non-null ``key``: greatest loaded_at, then id, then the other columns as text."""
+def _latest_version(df: DataFrame, key: str, columns: list[str], *per: str) -> DataFrame:
+    """One row per non-null ``key`` (and ``per``): greatest loaded_at, then id, then the other columns as text."""
     rest = [c for c in columns if c not in (key, "loaded_at", "id")]
     order = F.struct(
         F.col("loaded_at").alias("o0"), F.col("id").alias("o1"),
@@ -25,10 +25,15 @@ def _latest_version(df: DataFrame, key: str, columns: list[str]) -> DataFrame:
     latest = (
         df.filter(F.col(key).isNotNull())
         .repartition(key)
-        .groupBy(key)
+        .groupBy(key, *per)
         .agg(F.max_by(row, order).alias("_row"), F.count(F.lit(1)).alias("copies"))
     )
-    return latest.select(*[F.col(f"_row.{c}").alias(c) for c in columns], "copies")
+    return latest.select(*[F.col(f"_row.{c}").alias(c) for c in columns], *per, "copies")
+
+
+def daily_order_versions(order_log: DataFrame) -> DataFrame:
+    """The version of each order that was the latest at the end of each day on which rows of it were loaded (``known_on``)."""
+    return _latest_version(order_log.withColumn("known_on", F.to_date("loaded_at")), "order_id", ORDER_COLUMNS, "known_on").drop("copies")
 
 
 def dedup_orders(order_log: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.timeparse import iso_event_time
-from shelfwatch.operators import admission, alerts, changes, dedup, early_warning, forecast, ingest, monitoring, quality, reach, recovery, sales, stock
+from shelfwatch.operators import admission, alerts, changes, dedup, early_warning, forecast, ingest, losses, monitoring, quality, reach, recovery, sales, stock
 from shelfwatch.session import ensure_conf
 from shelfwatch.sources.tables import Tables
 from shelfwatch.sources.warehouse import Warehouse
@@ -248,6 +248,15 @@ def distinct_customers_approx(spark, data_dir):
     return sales.distinct_customers_approx(_tables(spark, data_dir).order_log)
 
 
+def sales_restatements(spark, data_dir):
+    return sales.sales_restatements(_tables(spark, data_dir).order_log)
+
+
+def substitute_products(spark, data_dir, n: int = 5):
+    t = _tables(spark, data_dir)
+    return sales.substitute_products(t.order_log, t.catalogue, n)
+
+
 def product_daily_summary(spark, data_dir, warehouse=None):
     """Written by day; running a day again replaces that day alone."""
     t = _tables(spark, data_dir)
@@ -362,12 +371,27 @@ def request_ledger(spark, data_dir):
     return admission.request_ledger(t.checkout_requests, t.opening_stock)
 
 
+def lost_revenue(spark, data_dir):
+    t = _tables(spark, data_dir)
+    return losses.lost_revenue(admission.admit_requests(t.checkout_requests, t.opening_stock), t.catalogue)
+
+
+def stock_scenarios(spark, data_dir, percents=losses.PERCENTS):
+    t = _tables(spark, data_dir)
+    return losses.stock_scenarios(t.checkout_requests, t.opening_stock, t.catalogue, percents)
+
+
 # --- monitoring -------------------------------------------------------------------------------
 
 def heartbeat_gaps(spark, data_dir):
     return monitoring.heartbeat_gaps(_tables(spark, data_dir).listener_heartbeats)
 
 
+def outage_losses(spark, data_dir, max_gap=monitoring.DEFAULT_MAX_GAP):
+    t = _tables(spark, data_dir)
+    return losses.outage_losses(t.listener_heartbeats, t.stock_movements, max_gap)
+
+
 def feed_liveness(spark, data_dir, as_of=None):
     t = _tables(spark, data_dir)
     return monitoring.feed_liveness(t.listener_heartbeats, t.feed_messages, as_of or latest_publish_time(t))

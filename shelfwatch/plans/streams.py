@@ -214,7 +214,10 @@ def _latest_version(spark, folder: str, below: int | None = None):
 
 
 def admit_requests_stream(spark, data_dir, base=None):
-    """Decisions per micro-batch; each batch writes the stock levels that the next one starts from."""
+    """Decisions per micro-batch; each batch writes the stock levels that the next one starts from.
+
+    Decisions are stored by the day of their request. A retry repeats the request's time, so a batch only reads earlier decisions of its own days.
+    """
     f = _folders(spark, "admit_requests_stream", base)
     out, versions = f["output"], os.path.join(f["root"], "levels")
     opening = read_table(spark, data_dir, "opening_stock")
@@ -227,10 +230,13 @@ def admit_requests_stream(spark, data_dir, base=None):
         else:
             levels = spark.read.schema(kind).parquet(os.path.join(versions, f"v={last}"))
             # A batch that is run again must not take its own earlier output for retries.
-            decided = spark.read.schema(f"{P.ADMIT_STREAM_SCHEMA}, batch BIGINT").parquet(out).filter(F.col("batch") < batch_id)
+            earlier = spark.read.schema(f"{P.ADMIT_STREAM_SCHEMA}, batch BIGINT, day DATE").parquet(out).filter(F.col("batch") < batch_id)
+            days = [r.day for r in batch.select(F.to_date("requested_at").alias("day")).distinct().collect()]
+            own = F.col("day").isin([d for d in days if d])
+            decided = earlier.filter(own | F.col("day").isNull() if None in days else own)
         decisions, stock = P.admit_batch(batch, opening, levels, decided)
-        write_batch(decisions, out, batch_id)
-        written = spark.read.schema(P.ADMIT_STREAM_SCHEMA).parquet(os.path.join(out, f"batch={batch_id}"))
+        write_batch(decisions.withColumn("day", F.to_date("requested_at")), out, batch_id, ["day"])
+        written = spark.read.schema(P.ADMIT_STREAM_SCHEMA).parquet(os.path.join(out, f"batch={batch_id}")).drop("day")
         P.levels_after(written, stock, levels).write.mode("overwrite").parquet(os.path.join(versions, f"v={batch_id}"))
 
     _run_batches(table_stream(spark, data_dir, "checkout_requests"), admit, f["checkpoint"])
