@@ -116,15 +116,14 @@ def apply_inventory_changes(messages: DataFrame) -> DataFrame:
     return apply_changes(messages, "inventory")
 
 
-def merge_versions(existing: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Merge two version tables (keyed by ``doc_key``), keeping the later version of each key.
+def latest_versions(versions: DataFrame) -> DataFrame:
+    """Version tables put together, with the latest version of each ``doc_key``.
 
     Deletes stay as tombstones so an older event replayed later cannot revive a document, which
     makes re-applying the same events a no-op.
     """
-    both = existing.unionByName(incoming)
-    cols = [c for c in both.columns if c != "doc_key"]
-    return both.groupBy("doc_key").agg(F.max_by(F.struct(*cols), F.col("version_key")).alias("v")).select(
+    cols = [c for c in versions.columns if c != "doc_key"]
+    return versions.groupBy("doc_key").agg(F.max_by(F.struct(*cols), F.col("version_key")).alias("v")).select(
         "doc_key", "v.*")
 
 

@@ -110,7 +110,7 @@ def replay_dead_letters(spark, data_dir, warehouse=None, load="full"):
 
 def _merge_changes(spark, data_dir, entity, warehouse):
     versions = changes.current_versions(changes.change_events(_tables(spark, data_dir).feed_messages, entity), entity)
-    state = Warehouse(spark, warehouse).merge(versions, f"current_{entity}", "doc_key", changes.merge_versions)
+    state = Warehouse(spark, warehouse).merge(versions, f"current_{entity}", changes.latest_versions)
     return changes.present_documents(state, entity)
 
 

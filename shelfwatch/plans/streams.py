@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.timeparse import iso_event_time
+from shelfwatch.operators.live import deciding_events, live_product_status as status_of_products, product_events
 from shelfwatch.operators.monitoring import watcher_session_rows
 from shelfwatch.session import ensure_conf
+from shelfwatch.sources.merged import MergedTable
 from shelfwatch.sources.tables import read_table
 from shelfwatch.streaming import pipelines as P
 from shelfwatch.streaming.closing import ClosingWindows
@@ -207,6 +209,29 @@ def current_stock_stream(spark, data_dir, base=None):
         "product_id", "stock", "last_movement_at", "inventory_id")
 
 
+_STATUS_SCHEMA = ("product_id STRING, completed_orders BIGINT, failed_orders BIGINT, units BIGINT, revenue DECIMAL(38,2), "
+                  "stock BIGINT, last_movement_at TIMESTAMP")
+
+
+def live_product_status(spark, data_dir, base=None):
+    """One row per product, kept current while both feeds are read.
+
+    Each micro-batch merges its changes into the stored documents and writes the product table anew from their few columns.
+    """
+    f = _folders(spark, "live_product_status", base)
+    status = StateTable(spark, f["output"], _STATUS_SCHEMA)
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        stored = []
+        for entity in ("orders", "inventory"):
+            events = product_events(batch, entity)
+            stored.append(MergedTable(spark, os.path.join(f["root"], entity), events.schema, deciding_events).merge(events, batch_id))
+        status.write(status_of_products(*stored), batch_id)
+
+    _run_batches(table_stream(spark, data_dir, "feed_messages"), update, f["checkpoint"])
+    return status.read()
+
+
 def _latest_version(spark, folder: str, below: int | None = None):
     ids = [int(n[2:]) for n in child_names(spark, folder) if n.startswith("v=") and n[2:].isdigit()]
     ids = [i for i in ids if below is None or i < below]

@@ -8,15 +8,14 @@ loses nor doubles rows.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfwatch.session import path_exists, work_dir
+from shelfwatch.sources.merged import MergedTable
 from shelfwatch.streaming.runner import write_batch
 
-STATE_BUCKETS = 64
-
 
 class Warehouse:
     """The tables under ``root``; without a root, under a new folder of the session's checkpoint folder."""
@@ -41,18 +40,6 @@ class Warehouse:
         rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(by).parquet(self.path(table))
         return self.spark.read.schema(rows.schema).parquet(self.path(table)).select(rows.columns)
 
-    def merge(self, rows: DataFrame, table: str, key: str, merged) -> DataFrame:
-        """Merge ``rows`` into a table of one row per ``key``; ``merged(existing, rows)`` decides between versions.
-
-        The table is partitioned by a hash of the key. Only partitions with incoming keys are read and rewritten.
-        """
-        bucketed = rows.withColumn("bucket", F.pmod(F.hash(key), F.lit(STATE_BUCKETS)))
-        if path_exists(self.spark, self.path(table)):
-            touched = [r[0] for r in bucketed.select("bucket").distinct().collect()]
-            existing = self.spark.read.schema(bucketed.schema).parquet(self.path(table)).where(F.col("bucket").isin(touched))
-            bucketed = merged(existing.drop("bucket").select(rows.columns), rows).withColumn("bucket", F.pmod(F.hash(key), F.lit(STATE_BUCKETS)))
-            # A table can't be overwritten while it is read.
-            staged = os.path.join(work_dir(self.spark, "merge"), table)
-            bucketed.write.parquet(staged)
-            bucketed = self.spark.read.schema(bucketed.schema).parquet(staged)
-        return self.replace_partitions(bucketed, table, "bucket").select(rows.columns)
+    def merge(self, rows: DataFrame, table: str, latest: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Merge ``rows`` into a table in which ``latest`` decides between rows of a key; returns the whole table."""
+        return MergedTable(self.spark, self.path(table), rows.schema, latest).merge(rows)
