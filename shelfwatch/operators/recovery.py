stockout_recovery: compute and shuffle the orders once per search

Symptom: stockout_recovery shuffled 462 MB and read 887 MB back for 0.04 GB of orders.
Evidence: The two levels of a nearest-in-sequence search read different columns, so Spark built their input separately; the latest version of each order was computed four times, and order ids and status text were shuffled along.
Fix: Both levels now read the same few columns and share one shuffle, levels carry over only values that exist, and orders without a category no longer take a separate path. Stock sequences pass only the columns they use.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1473 -> 724 s, shuffle 4.49 -> 2.38 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 16 -> 20 s, peak JVM execution memory of a task 336 -> 218 MB; at 6 GB of input CPU 7190 -> 2929 s, shuffle 26.20 -> 13.61 GB, spill 0.00 -> 0.00 GB, read 2.68 -> 2.68 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 311 -> 420 MB; with hot keys, at 1 GB of input CPU 1501 -> 695 s, shuffle 4.39 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 344 -> 218 MB.

@@ -26,25 +26,21 @@ def stockout_recovery(order_log: DataFrame, catalogue: DataFrame, window: dt.tim
 
     They bought the product (``recovered``), else something of its catalogue category (``substituted``), or neither (``lost``).
     """
-    orders = dedup_orders(order_log).select("order_id", "customer_id", "product_id", folded("order_status").alias("status"), iso_event_time("timestamp").alias("at")).where(
+    orders = dedup_orders(order_log).select("customer_id", "product_id", folded("order_status").alias("status"), iso_event_time("timestamp").alias("at")).where(
         "customer_id IS NOT NULL AND product_id IS NOT NULL AND at IS NOT NULL AND status IN ('failed', 'completed')")
-    orders = orders.join(catalogue.select("product_id", "category"), "product_id", "left")
-    bought = F.when(F.col("status") == "completed", F.col("at"))
-    # Purchases at the very time of a failed order come before it, so they don't count.
-    order = ["at", (F.col("status") == "failed").cast("int"), "order_id"]
-
-    def next_purchase(rows: DataFrame, what: str, name: str) -> DataFrame:
-        rows = rows.withColumn("_who", F.struct("customer_id", what))
-        return nearest_in_sequence(rows, "_who", order, time_bucket(F.col("at")), bought, name, "after").drop("_who")
-
-    def soon(name: str):
-        return F.coalesce(F.unix_micros(name) - F.unix_micros("at") <= int(window.total_seconds() * 1_000_000), F.lit(False))
-
-    same = next_purchase(orders, "product_id", "same").withColumn("recovered", soon("same"))
-    # Without a category, nothing can stand in for the product.
-    similar = next_purchase(same.where("category IS NOT NULL"), "category", "similar").withColumn("substituted", soon("similar"))
-    failed = similar.select("product_id", "status", "recovered", "substituted").unionByName(
-        same.where("category IS NULL").select("product_id", "status", "recovered", F.lit(False).alias("substituted"))).where("status = 'failed'")
+    orders = orders.select("customer_id", "product_id", "at", (F.col("status") == "failed").alias("failed"))
+
+    def bought_soon(rows: DataFrame, what: str, name: str) -> DataFrame:
+        bought = F.when(~F.col("failed"), F.col("at"))
+        # Purchases at the very time of a failed order come before it, so they don't count.
+        found = nearest_in_sequence(rows, ["customer_id", what], ["at", "failed"], time_bucket(F.col("at")), bought, "next", "after")
+        soon = F.unix_micros("next") - F.unix_micros("at") <= int(window.total_seconds() * 1_000_000)
+        return found.withColumn(name, F.coalesce(soon, F.lit(False))).drop("next")
+
+    same = bought_soon(orders, "product_id", "recovered").join(catalogue.select("product_id", "category"), "product_id", "left")
+    # Without a category, nothing but the product itself can stand in for it.
+    alike = F.struct("category", F.when(F.col("category").isNull(), F.col("product_id")).alias("product_id"))
+    failed = bought_soon(same.withColumn("alike", alike).drop("category"), "alike", "substituted").where("failed")
 
     def n(condition: str):
         return F.count(F.when(F.expr(condition), 1))

@@ -6,8 +6,10 @@ from collections import Counter, defaultdict
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfwatch.operators import changes, recovery, stock
+from shelfwatch.operators.common import nearest_in_sequence, time_bucket
 from shelfwatch.sources.tables import SCHEMAS, read_table
 from tests import oracles
 
@@ -81,6 +83,36 @@ def test_recovery_at_the_ends_of_the_window(spark):
     assert got == {"p": (4, 1, 1, 2), "x": (1, 0, 0, 1)}
 
 
+def test_recovery_with_missing_values_and_repeated_rows(spark):
+    none, half = None, HOUR / 2
+    log = _log(spark, [("a", "x", HOUR, "failed", none), ("a", "x", 2 * HOUR, "completed", none), ("b", "x", HOUR, "failed", none), ("b", "z", 2 * HOUR, "completed", none),
+                       (none, "p", HOUR, "failed", none), ("c", none, HOUR, "failed", none), ("d", "p", HOUR, "failed", none), (none, "p", half + HOUR, "completed", none),
+                       ("d", none, half + HOUR, "completed", none), ("e", "p", HOUR, "failed", none), ("e", "q", half + HOUR, "completed", none), ("e", "p", 3 * HOUR, none, none)])
+    catalogue = spark.createDataFrame([("p", "n", "k", None), ("q", "n", "k", None), ("x", "n", None, None), ("z", "n", None, None)], SCHEMAS["catalogue"])
+    for rows in (log, log.unionByName(log)):
+        got = {r.product_id: tuple(r)[1:] for r in recovery.stockout_recovery(rows, catalogue).collect()}
+        assert got == {"x": (2, 1, 0, 1), "p": (2, 0, 1, 1)}
+    assert recovery.stockout_recovery(log.limit(0), catalogue).collect() == []
+
+
+def _shuffles(df):
+    """How many shuffles were made, and how many of them were read again."""
+    df.collect()
+    lines = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0].splitlines()
+    again = sum("ReusedExchange" in line for line in lines)
+    return sum("Exchange hashpartitioning" in line for line in lines) - again, again
+
+
+def test_both_levels_of_a_sequence_read_one_shuffle(spark, tmp_path):
+    _log(spark, [("a", "p", i * HOUR, "failed" if i % 3 else "completed", None) for i in range(9)]).write.parquet(f"{tmp_path}/order_log.parquet")
+    rows = read_table(spark, str(tmp_path), "order_log").where("product_id IS NOT NULL").select("product_id", "order_id", "order_status", "loaded_at")
+    sold = F.when(F.col("order_status") == "completed", F.col("loaded_at"))
+    found = nearest_in_sequence(rows, "product_id", ["loaded_at"], time_bucket(F.col("loaded_at")), sold, "last")
+    assert [r["last"] and r["last"].hour for r in found.orderBy("loaded_at").collect()] == [None, 0, 0, 0, 3, 3, 3, 6, 6]
+    # The rows, and their summaries by key. What the summaries carry is so small here that it is broadcast.
+    assert _shuffles(found) == (2, 1)
+
+
 def _delays(episodes, failed):
     tick, zero = dt.timedelta(minutes=5), dt.datetime(1970, 1, 1)
     for e in episodes:
