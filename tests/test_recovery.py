@@ -12,6 +12,7 @@ from shelfwatch.operators import changes, recovery, stock
 from shelfwatch.operators.common import nearest_in_sequence, time_bucket
 from shelfwatch.sources.tables import SCHEMAS, read_table
 from tests import oracles
+from tests.plans import shuffles
 
 HOUR = dt.timedelta(hours=1)
 
@@ -95,14 +96,6 @@ def test_recovery_with_missing_values_and_repeated_rows(spark):
     assert recovery.stockout_recovery(log.limit(0), catalogue).collect() == []
 
 
-def _shuffles(df):
-    """How many shuffles were made, and how many of them were read again."""
-    df.collect()
-    lines = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0].splitlines()
-    again = sum("ReusedExchange" in line for line in lines)
-    return sum("Exchange hashpartitioning" in line for line in lines) - again, again
-
-
 def test_both_levels_of_a_sequence_read_one_shuffle(spark, tmp_path):
     _log(spark, [("a", "p", i * HOUR, "failed" if i % 3 else "completed", None) for i in range(9)]).write.parquet(f"{tmp_path}/order_log.parquet")
     rows = read_table(spark, str(tmp_path), "order_log").where("product_id IS NOT NULL").select("product_id", "order_id", "order_status", "loaded_at")
@@ -110,7 +103,7 @@ def test_both_levels_of_a_sequence_read_one_shuffle(spark, tmp_path):
     found = nearest_in_sequence(rows, "product_id", ["loaded_at"], time_bucket(F.col("loaded_at")), sold, "last")
     assert [r["last"] and r["last"].hour for r in found.orderBy("loaded_at").collect()] == [None, 0, 0, 0, 3, 3, 3, 6, 6]
     # The rows, and their summaries by key. What the summaries carry is so small here that it is broadcast.
-    assert _shuffles(found) == (2, 1)
+    assert shuffles(found) == (2, 1)
 
 
 def _delays(episodes, failed):
