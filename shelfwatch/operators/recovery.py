stockout_detection_delay: follow only the movements that begin or end a stockout

Symptom: stockout_detection_delay shuffled 190 MB and read 360 MB back for 0.07 GB of movements and orders.
Evidence: All movements went through the search for the next restock, though few of them take a product to zero or up again. Stockouts were then found a second time to join them with their failed orders, and the load time of every failed order was shuffled.
Fix: Only turning points enter the second search. Each stockout is counted together with its orders, so the join is gone, and an order carries just the check that sees it in time.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 806 -> 442 s, shuffle 1.72 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.40 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 201 -> 122 MB; at 6 GB of input CPU 3239 -> 1540 s, shuffle 9.43 -> 5.55 GB, spill 0.00 -> 0.00 GB, read 3.08 -> 2.41 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 344 -> 340 MB; with hot keys, at 1 GB of input CPU 762 -> 454 s, shuffle 1.64 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.40 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 201 -> 122 MB.

@@ -54,20 +54,19 @@ def stockout_detection_delay(stock_movements: DataFrame, order_log: DataFrame) -
 
     A check sees a failed order that was loaded before it and is dated at most five minutes earlier. Open stretches have no end.
     """
-    episodes = stockout_episodes(stock_movements).select("start_inventory_id", "product_id", "started_at", "ended_at")
-    failed = order_log.where((F.col("order_status") == "failed") & F.col("product_id").isNotNull()).select(
-        "product_id", iso_event_time("timestamp").alias("at"), "loaded_at").where("at IS NOT NULL")
-    # A product's stretches don't overlap, so an order can only lie in the last one that began before it, or at the same time.
-    none = F.lit(None).cast("timestamp")
-    points = episodes.select("product_id", F.col("started_at").alias("at"), none.alias("loaded_at"), F.lit(0).alias("kind"),
-                             F.coalesce("ended_at", F.lit("9999-12-31").cast("timestamp")).alias("until"), F.struct("start_inventory_id").alias("episode"))
-    points = points.unionByName(failed.withColumns({"kind": F.lit(1), "until": none, "episode": F.lit(None).cast(points.schema["episode"].dataType)}))
-    own = F.when(F.col("kind") == 0, F.struct("episode", "until"))
-    placed = nearest_in_sequence(points, "product_id", ["at", "kind", "until"], time_bucket(F.col("at")), own, "last").where("kind = 1 AND at < last.until")
+    starts = stockout_episodes(stock_movements).select("product_id", F.col("started_at").alias("at"), "start_inventory_id",
+                                                       F.coalesce("ended_at", F.lit("9999-12-31").cast("timestamp")).alias("until"))
     seen = tick_of(F.col("loaded_at"))
     in_time = F.unix_micros(seen) - F.unix_micros("at") <= TICK_SECONDS * 1_000_000
-    found = placed.groupBy(F.col("last.episode.start_inventory_id").alias("start_inventory_id"), "product_id").agg(
-        F.count("*").alias("failed_orders"), F.min("at").alias("first_failed_at"), F.min(F.when(in_time, seen)).alias("alerted_at"))
-    return episodes.join(found, ["start_inventory_id", "product_id"], "left").select(
-        "start_inventory_id", "product_id", "started_at", F.coalesce("failed_orders", F.lit(0)).alias("failed_orders"), "first_failed_at", "alerted_at",
-        whole_seconds_between("alerted_at", "started_at").alias("delay_seconds"))
+    failed = order_log.where((F.col("order_status") == "failed") & F.col("product_id").isNotNull()).select(
+        "product_id", iso_event_time("timestamp").alias("at"), "loaded_at").where("at IS NOT NULL").select("product_id", "at", F.when(in_time, seen).alias("seen"))
+    points = starts.unionByName(failed, allowMissingColumns=True)
+    # A product's stretches don't overlap, so an order can only lie in the last one that began before it, or at the same time.
+    is_order = F.col("start_inventory_id").isNull()
+    stretch = F.when(~is_order, F.struct("start_inventory_id", "until"))
+    placed = nearest_in_sequence(points, "product_id", ["at", is_order, "until"], time_bucket(F.col("at")), stretch, "last").where(~is_order | (F.col("at") < F.col("last.until")))
+    order_at = F.when(is_order, F.col("at"))
+    # Each stretch is counted with its orders, so those without any stay.
+    return placed.groupBy(F.coalesce("start_inventory_id", "last.start_inventory_id").alias("start_inventory_id"), "product_id").agg(
+        F.min(F.when(~is_order, F.col("at"))).alias("started_at"), F.count(order_at).alias("failed_orders"), F.min(order_at).alias("first_failed_at"),
+        F.min("seen").alias("alerted_at")).withColumn("delay_seconds", whole_seconds_between("alerted_at", "started_at"))

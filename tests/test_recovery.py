@@ -129,3 +129,18 @@ def test_detection_delay_matches_all_pairs(spark, data_root, sf):
     wanted = list(_delays(episodes, [f for f in failed if f[0] is not None and f[1] is not None]))
     assert sorted(map(tuple, got), key=repr) == sorted(wanted, key=repr)
     assert any(w[5] for w in wanted)
+
+
+def test_detection_delay_follows_each_stretch_once(spark, tmp_path):
+    """Made-up movements: two stretches that begin together, the first over at once, an open one, and rows that don't count. All rows come twice."""
+    day, none, minute = dt.datetime(2026, 3, 1), None, dt.timedelta(minutes=1)
+    levels = [("p", 5, 0 * HOUR), ("p", 0, HOUR), ("p", 4, HOUR), ("p", 0, HOUR), ("p", -1, 2 * HOUR), ("p", 3, 3 * HOUR), ("p", 6, 4 * HOUR), ("q", 0, HOUR), (none, 0, HOUR), ("p", none, 2 * HOUR)]
+    moves = [(str(i), f"i{i}", p, "n", "c", none, level, "reduction", (day + at).isoformat(), day + at + i * minute) for i, (p, level, at) in enumerate(levels)]
+    spark.createDataFrame(moves * 2, SCHEMAS["stock_movements"]).write.parquet(f"{tmp_path}/stock_movements.parquet")
+    log = _log(spark, [("a", "p", HOUR, "failed", 5 * HOUR), ("a", "p", 2 * HOUR, "failed", none), ("a", "p", 3 * HOUR, "failed", none), (none, none, HOUR, "failed", none), ("a", "r", HOUR, "failed", none)])
+    log.unionByName(log).write.parquet(f"{tmp_path}/order_log.parquet")
+    found = recovery.stockout_detection_delay(*(read_table(spark, str(tmp_path), n) for n in ("stock_movements", "order_log")))
+    one, seen = day + HOUR, day + 2 * HOUR + 5 * minute
+    assert sorted(map(tuple, found.collect())) == [("i1", "p", one, 0, none, none, none), ("i3", "p", one, 4, one, seen, 3900), ("i7", "q", one, 0, none, none, none)]
+    # Movements by id, then rows and summaries of three searches, and the counts.
+    assert shuffles(found) == (8, 3)
