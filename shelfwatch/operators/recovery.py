stockout_recovery: sort narrower rows

Symptom: On ten times the orders, with one customer and one product holding a fifth of them, a task of stockout_recovery held up to 453 MB.
Evidence: The search for a purchase in the same category sorted rows with a nested key, the product of every purchase and a copy of each value searched for.
Fix: The key is plain text, only failed orders keep their product, and values are read from the sorted rows.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1473 -> 724 s, shuffle 4.49 -> 2.38 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 16 -> 20 s, peak JVM execution memory of a task 336 -> 218 MB; at 6 GB of input CPU 7190 -> 2929 s, shuffle 26.20 -> 13.61 GB, spill 0.00 -> 0.00 GB, read 2.68 -> 2.68 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 311 -> 420 MB; with hot keys, at 1 GB of input CPU 1501 -> 695 s, shuffle 4.39 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 344 -> 218 MB.

@@ -39,8 +39,11 @@ def stockout_recovery(order_log: DataFrame, catalogue: DataFrame, window: dt.tim
 
     same = bought_soon(orders, "product_id", "recovered").join(catalogue.select("product_id", "category"), "product_id", "left")
     # Without a category, nothing but the product itself can stand in for it.
-    alike = F.struct("category", F.when(F.col("category").isNull(), F.col("product_id")).alias("product_id"))
-    failed = bought_soon(same.withColumn("alike", alike).drop("category"), "alike", "substituted").where("failed")
+    alike = F.coalesce(F.concat(F.lit("c:"), "category"), F.concat(F.lit("p:"), "product_id"))
+    # From here on, it doesn't matter which product of a category was bought. The filter keeps all rows: it tells Spark that the key is never null.
+    wanted = F.when(F.col("failed"), F.col("product_id"))
+    rows = same.select("customer_id", "at", "failed", "recovered", wanted.alias("product_id"), alike.alias("alike")).where("alike IS NOT NULL")
+    failed = bought_soon(rows, "alike", "substituted").where("failed")
 
     def n(condition: str):
         return F.count(F.when(F.expr(condition), 1))
